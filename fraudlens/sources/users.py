@@ -53,14 +53,15 @@ def write_users(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/users")
 
 
-# Winning export row of a user: latest parseable date_modified (unparseable ranks lowest), then line_id.
-_USER_ORDER = [utc_timestamp(F.col("date_modified")), F.col("line_id")]
+def _user_order():
+    # Winning export row of a user: latest parseable date_modified (unparseable ranks lowest), then line_id.
+    return [utc_timestamp(F.col("date_modified")), F.col("line_id")]
 
 
 def current_users(users: DataFrame) -> DataFrame:
     """One current profile per user_id (exact text), from its winning export row."""
-    return latest_per_key(users, "user_id", _USER_ORDER, ["line_id", *USER_FIELDS[1:]])
+    return latest_per_key(users, "user_id", _user_order(), ["line_id", *USER_FIELDS[1:]])
 
 
 def upsert_users(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return upsert(current, batch, "user_id", _USER_ORDER)
+    return upsert(current, batch, "user_id", _user_order())
