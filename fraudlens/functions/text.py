@@ -55,9 +55,14 @@ def writing_system(body: Column) -> Column:
 
 
 def word_shingles(words: Column, n: int = 3) -> Column:
-    """Distinct runs of ``n`` consecutive words, joined by a space (words never contain white space)."""
-    starts = F.sequence(F.lit(0), F.size(words) - n)
-    grams = F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, n), " "))
+    """Distinct runs of ``n`` consecutive words, joined by a space (words never contain white space).
+
+    The words are joined by single spaces and one regular expression captures, at every word start,
+    the next ``n`` words (a lookahead, so the matches overlap): no per-element lambda is evaluated.
+    """
+    run = " ".join([r"\S+"] * n)
+    joined = F.array_join(words, " ")
+    grams = F.regexp_extract_all(joined, F.lit(rf"(?<!\S)(?=({run}))"), 1)
     return F.when(F.size(words) >= n, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
 
 

@@ -60,10 +60,9 @@ def _verify(cands: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
             .select("a", "b", (F.col("inter") / F.col("union")).alias("similarity")))
 
 
-def jaccard_pairs(docs: DataFrame, threshold: float = 0.8, n: int = 3) -> DataFrame:
-    """Exact all-pairs Jaccard join of documents ``(id, body)`` on word n-gram sets."""
-    t = Fraction(threshold).limit_denominator(1000)
-    sets = cut_lineage(shingle_sets(docs, n))
+def candidate_pairs_prefix(sets: DataFrame, t: Fraction) -> DataFrame:
+    """Candidate pairs ``(a, b)``, a < b, that share a shingle in their rarest-first prefixes and whose
+    sizes allow Jaccard >= t. Every pair reaching t is among them."""
     occ = sets.select("id", "size", F.explode("shingles").alias("sh"))
     freq = occ.groupBy("sh").agg(F.count(F.lit(1)).alias("df"))
     ordered = (occ.join(freq, "sh").groupBy("id", "size")
@@ -73,11 +72,17 @@ def jaccard_pairs(docs: DataFrame, threshold: float = 0.8, n: int = 3) -> DataFr
         .select("id", "size", F.col("e.sh").alias("sh"))
     left = prefix.select(F.col("id").alias("a"), F.col("size").alias("na"), "sh")
     right = prefix.select(F.col("id").alias("b"), F.col("size").alias("nb"), "sh")
-    cands = (left.join(right, "sh")
-             .where((F.col("a") < F.col("b"))
-                    & (F.least("na", "nb") * t.denominator >= F.greatest("na", "nb") * t.numerator))
-             .select("a", "b").distinct())
-    return _verify(cands, sets, t)
+    return (left.join(right, "sh")
+            .where((F.col("a") < F.col("b"))
+                   & (F.least("na", "nb") * t.denominator >= F.greatest("na", "nb") * t.numerator))
+            .select("a", "b").distinct())
+
+
+def jaccard_pairs(docs: DataFrame, threshold: float = 0.8, n: int = 3) -> DataFrame:
+    """Exact all-pairs Jaccard join of documents ``(id, body)`` on word n-gram sets."""
+    t = Fraction(threshold).limit_denominator(1000)
+    sets = cut_lineage(shingle_sets(docs, n))
+    return _verify(candidate_pairs_prefix(sets, t), sets, t)
 
 
 def minhash_pairs(docs: DataFrame, threshold: float = 0.7, bands: int = 15, rows: int = 4,
