@@ -24,6 +24,11 @@ def tokenize(body: Column) -> Column:
             .otherwise(F.split(trimmed, WS, -1)))
 
 
+def token_count(words: Column) -> Column:
+    """Number of tokens, 0 for a NULL token list."""
+    return F.coalesce(F.size(words), F.lit(0))
+
+
 def regex_tokenize(body: Column) -> Column:
     """Lower-cased tokens split at runs of white space, never empty."""
     return F.array_remove(F.split(F.lower(body), WS + "+", -1), "")

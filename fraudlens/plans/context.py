@@ -61,3 +61,10 @@ class Study:
     def curated_usable(self) -> DataFrame:
         """Curated rows with a non-NULL body and a non-NULL label: the curated documents."""
         return self.curated.where("body IS NOT NULL AND label IS NOT NULL")
+
+    def register_views(self) -> None:
+        """Expose the current tables and corpora to SQL as temporary views of this session:
+        users, threads, messages, verified, labeled and curated."""
+        for name, df in [("users", self.users), ("threads", self.threads), ("messages", self.store),
+                         ("verified", self.verified), ("labeled", self.labeled), ("curated", self.curated)]:
+            df.createOrReplaceTempView(name)

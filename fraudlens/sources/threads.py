@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.sources.tables import read_table
+from fraudlens.sources.tables import SMS_THREADS, read_table
 from fraudlens.sources.upsert import latest_per_key, upsert
 
 THREAD_COLUMNS = ["thread_uid", "user_id", "address", "label", "created_at", "modified_at"]
@@ -24,3 +24,9 @@ def upsert_threads(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def load_current_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_threads(read_table(spark, data_dir, "sms_threads"))
+
+
+def read_thread_export(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Read a delimited thread export with a header line, using the declared thread schema (no inference)."""
+    return (spark.read.schema(SMS_THREADS).option("header", "true").option("sep", sep)
+            .option("mode", "PERMISSIVE").csv(path))
