@@ -40,19 +40,23 @@ def run(corpus: DataFrame, *, idf_on: str = "all", use_idf: bool = True, balance
 
     ``idf_on`` is 'all' (IDF fitted on every corpus document, before balancing) or 'train'.
     ``balance`` reduces the corpus by ``sampling.balance_classes`` after features are fitted.
+    The tokenized, hashed corpus is checkpointed once; the label index, IDF, class counts, training and
+    scoring passes all read that instead of rebuilding the corpus from its sources.
     """
-    docs = featurize(corpus, num_buckets)
-    index = features.label_index(docs)
-    docs = docs.withColumn("side", sampling.split_side(F.col("id"), split_prefix))
+    keep = [c for c in corpus.columns if c != "body"] + ["body"]
+    docs = cut_lineage(featurize(corpus.select(*keep), num_buckets)
+                       .withColumn("side", sampling.split_side(F.col("id"), split_prefix))
+                       .drop("words"))
+    index = cut_lineage(features.label_index(docs))
     if use_idf:
         fit_rows = docs if idf_on == "all" else docs.where(F.col("side") == "train")
         idf_model = features.fit_idf(fit_rows, "tf", "features")
-        docs = idf_model.transform(docs)
+        docs = idf_model.transform(docs).drop("tf")
     else:
-        docs = docs.withColumn("features", F.col("tf"))
+        docs = docs.withColumnRenamed("tf", "features")
     if balance:
-        docs = sampling.balance_classes(docs, tie_break=balance_tie_break)
-    docs = cut_lineage(docs.join(F.broadcast(index.select("label", "label_index")), "label"))
+        docs = cut_lineage(sampling.balance_classes(docs, tie_break=balance_tie_break))
+    docs = docs.join(F.broadcast(index.select("label", "label_index")), "label")
     train = docs.where(F.col("side") == "train")
     classes = cut_lineage(naive_bayes.training_classes(train, index))
     train = train.join(F.broadcast(classes.select("label", "class_pos")), "label")
@@ -64,10 +68,10 @@ def run(corpus: DataFrame, *, idf_on: str = "all", use_idf: bool = True, balance
 
 def train_all(corpus: DataFrame, smoothing: float = 1.0, num_buckets: int = features.NUM_BUCKETS):
     """Fit IDF, label index and Naive Bayes on every document (no split); returns (idf, classes, model)."""
-    docs = featurize(corpus, num_buckets)
+    docs = cut_lineage(featurize(corpus, num_buckets).drop("words"))
     index = features.label_index(docs)
     idf_model = features.fit_idf(docs, "tf", "features")
-    docs = cut_lineage(idf_model.transform(docs))
+    docs = idf_model.transform(docs)
     classes = cut_lineage(naive_bayes.training_classes(docs, index))
     train = docs.join(F.broadcast(classes.select("label", "class_pos")), "label")
     model = naive_bayes.fit_model(train, "features", "class_pos", smoothing)
