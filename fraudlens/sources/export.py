@@ -25,9 +25,18 @@ def write_delimited(df: DataFrame, path: str) -> None:
      .option("lineSep", "\n").csv(path))
 
 
+# Spark's CSV reader compares every unquoted value with ``nullValue``, so an empty field and a quoted
+# empty value would both become NULL. Reading them as two distinct markers keeps them apart; the empty
+# marker is then turned back into ''. (A value consisting of exactly a marker text would not survive.)
+_NULL_MARK = "\u0000<null>\u0000"
+_EMPTY_MARK = "\u0000<empty>\u0000"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
-            .option("nullValue", "").option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true")
+           .option("nullValue", _NULL_MARK).option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").csv(path))
+    return raw.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
 
 def export_verified(verified: DataFrame, path: str) -> DataFrame:
@@ -51,6 +60,6 @@ def export_partitioned_by_label(corpus: DataFrame, path: str) -> DataFrame:
     (corpus.withColumn(PARTITION_COLUMN, part)
      .repartition(PARTITION_COLUMN)
      .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path))
-    back = (corpus.sparkSession.read.option("basePath", path)
-            .schema(corpus.schema.add(PARTITION_COLUMN, T.StringType())).parquet(path))
+    schema = T.StructType(list(corpus.schema.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
+    back = corpus.sparkSession.read.option("basePath", path).schema(schema).parquet(path)
     return back.select(*corpus.columns)
