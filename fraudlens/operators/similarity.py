@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.text import regex_tokenize, word_shingles
+from fraudlens.operators.ranking import top_k_per_group
 from fraudlens.session import cut_lineage
 
 
@@ -144,16 +145,10 @@ def with_sizes(clusters: DataFrame) -> DataFrame:
 # ---- TF-IDF cosine -----------------------------------------------------------------------------------
 
 def smallest_ids_per_body(docs: DataFrame, k: int) -> DataFrame:
-    """``(keep_id, ids)``: the ``k`` smallest ids of each body, ranked first inside 256 salted slices of
-    the body's rows and then across at most 256 * k survivors, so a hot body never ranks in one task."""
-    salt = F.pmod(F.xxhash64("id"), F.lit(256))
-    w1 = Window.partitionBy("body", "_salt").orderBy("id")
-    part = (docs.withColumn("_salt", salt).withColumn("_r", F.row_number().over(w1))
-            .where(F.col("_r") <= k))
-    w2 = Window.partitionBy("body").orderBy("id")
-    top = part.withColumn("_r2", F.row_number().over(w2)).where(F.col("_r2") <= k)
-    return top.groupBy("body").agg(F.min("id").alias("keep_id"),
-                                   F.array_sort(F.collect_list("id")).alias("ids"))
+    """``(keep_id, ids)``: the ``k`` smallest ids of each body, ranked by the salted two-stage top-k so
+    a body shared by a third of all rows never ranks in one task."""
+    top = top_k_per_group(docs, ["body"], [F.col("id").asc()], k, ["id"], salts=256)
+    return top.groupBy("body").agg(F.min("id").alias("keep_id"), F.array_sort(F.collect_list("id")).alias("ids"))
 
 
 def keeper_vectors(docs: DataFrame, num_buckets: int = 1 << 18) -> tuple[DataFrame, DataFrame]:
@@ -198,8 +193,8 @@ def cosine_top_k(docs: DataFrame, probe_ids: DataFrame, k: int = 5) -> DataFrame
         .join(vec_keepers, "keep_id").select("probe_id", F.col("keep_id").alias("pk"))
     cos = keeper_cosines(probes.select(F.col("pk").alias("keep_id")), unit)
     # Six distinct cosine values per probe body always cover five ids besides the probe itself.
-    dr = F.dense_rank().over(Window.partitionBy("pk").orderBy(F.col("cosine").desc()))
-    cos = cos.withColumn("_dr", dr).where(F.col("_dr") <= k + 1).drop("_dr")
+    cos = top_k_per_group(cos, ["pk"], [F.col("cosine").desc()], k + 1, ["dk"], dense=True, rank_col="_dr") \
+        .drop("_dr")
     vec_docs = docs.join(groups, "id").join(vec_keepers, "keep_id").select("id", "body")
     smallest = smallest_ids_per_body(vec_docs, k + 1).select(F.col("keep_id").alias("dk"), "ids")
     # Documents sharing no bucket with a probe still rank, at cosine 0, by id: the k + 1 smallest ids

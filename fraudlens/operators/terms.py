@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.operators.ranking import top_k_per_group
+
 
 def doc_tokens(docs: DataFrame, words: str = "words") -> DataFrame:
     """Distinct non-empty tokens of each message: ``(id, label, token)``."""
@@ -17,9 +19,8 @@ def doc_tokens(docs: DataFrame, words: str = "words") -> DataFrame:
 
 def top_terms_per_label(docs: DataFrame, k: int = 20) -> DataFrame:
     per = doc_tokens(docs).groupBy("label", "token").agg(F.count(F.lit(1)).alias("docs"))
-    w = Window.partitionBy("label").orderBy(F.col("docs").desc(), F.col("token").asc())
-    return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("label", F.col("rank").cast("int"), "token", "docs"))
+    top = top_k_per_group(per, ["label"], [F.col("docs").desc(), F.col("token").asc()], k, ["token"])
+    return top.select("label", F.col("rank").cast("int"), "token", "docs")
 
 
 def discriminative_terms(docs: DataFrame, positive: str = "FRAUD", negative: str = "OK",
