@@ -30,4 +30,5 @@ def read_thread_export(spark: SparkSession, path: str, sep: str = "|",
                        timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") -> DataFrame:
     """Read a delimited thread export with a header line, using the declared thread schema (no inference)."""
     return (spark.read.schema(SMS_THREADS).option("header", "true").option("sep", sep)
-            .option("timestampFormat", timestamp_format).option("mode", "PERMISSIVE").csv(path))
+            .option("timestampFormat", timestamp_format).option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").option("mode", "PERMISSIVE").csv(path))

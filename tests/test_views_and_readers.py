@@ -27,7 +27,8 @@ def test_thread_export_reader(spark):
     log = read_table(spark, data_dir("sf0.001"), "sms_threads")
     path = os.path.join(tempfile.mkdtemp(prefix="threads-"), "export")
     fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    log.write.option("header", "true").option("sep", "|").option("timestampFormat", fmt).csv(path)
+    log.write.option("header", "true").option("sep", "|").option("timestampFormat", fmt) \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
     back = read_thread_export(spark, path)
     assert back.schema == log.schema
     norm = lambda rows: sorted((tuple("" if v is None else v for v in r) for r in rows), key=repr)
