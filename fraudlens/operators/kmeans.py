@@ -6,7 +6,7 @@ exported as sparse rows ``(cluster, bucket, value)``; a center has at most one r
 table is bounded by k x buckets.
 
 Distances never densify a message: ``|x - c|^2 = |x|^2 - 2 x.c + |c|^2``, where ``x.c`` joins the
-message's rows to the center rows on bucket and a message sharing no bucket with a center has x.c = 0.
+message's entries to the center rows on bucket and a message sharing no bucket with a center has x.c = 0.
 """
 
 from __future__ import annotations
@@ -30,35 +30,33 @@ def centers_table(spark: SparkSession, model: KMeansModel) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, bucket int, value double")
 
 
-def squared_distances(points: DataFrame, centers: DataFrame, key: str = "id") -> DataFrame:
-    """Pieces of the squared distances between points ``(key, bucket, value)`` and centers
-    ``(center, bucket, value)``: point norms ``(key, pn)``, center norms ``(center, cn)`` and the
-    non-zero dot products ``(key, center, dot)``. Centers are broadcast: at most k x buckets rows."""
-    pn = points.groupBy(key).agg(F.sum(F.col("value") * F.col("value")).alias("pn"))
-    cn = centers.groupBy("center").agg(F.sum(F.col("value") * F.col("value")).alias("cn"))
-    dots = (points.join(F.broadcast(centers.select("center", "bucket", F.col("value").alias("cv"))), "bucket")
-            .groupBy(key, "center").agg(F.sum(F.col("value") * F.col("cv")).alias("dot")))
-    return pn, cn, dots
+def nearest_center(vectors: DataFrame, centers: DataFrame, center_order: list, key: str = "id",
+                   vector: str = "features", carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(key, *carry, center, sq_distance)``: the nearest center of each vector (ties to the earlier
+    center in ``center_order``). ``centers`` holds sparse rows ``(center, bucket, value)``.
 
-
-def nearest_center(keys: DataFrame, points: DataFrame, centers: DataFrame, center_order: list,
-                   key: str = "id") -> DataFrame:
-    """``(key, center, sq_distance)``: the nearest center of each key (ties to the earlier center in
-    ``center_order``); keys without point rows are zero vectors.
-
-    The number of centers is small and fixed, so per-center squared norms are read once on the driver
-    and each key's distances are assembled as one array, with no join against the centers per key.
+    Point norms are computed row by row from the vector's entries; dot products come from one join of
+    the entries with the broadcast center rows (at most k x buckets) and one aggregation per key. The
+    few center norms are read once on the driver.
     """
-    pn, cn, dots = squared_distances(points, centers, key)
-    norms = {r["center"]: r["cn"] for r in cn.collect()}
-    per = dots.groupBy(key).agg(*[F.sum(F.when(F.col("center") == F.lit(c), F.col("dot"))).alias(f"d{i}")
-                                  for i, c in enumerate(center_order)])
-    j = keys.select(key).distinct().join(pn, key, "left").join(per, key, "left")
-    base = F.coalesce(F.col("pn"), F.lit(0.0))
-    dist = F.array(*[F.struct(F.greatest(base - 2 * F.coalesce(F.col(f"d{i}"), F.lit(0.0))
+    from fraudlens.operators.features import sparse_entries
+
+    norms = {r["center"]: r["cn"] for r in
+             centers.groupBy("center").agg(F.sum(F.col("value") * F.col("value")).alias("cn")).collect()}
+    entries = vectors.select(key, *carry, sparse_entries(vector).alias("_e"))
+    pn = entries.select(key, *carry, F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e["value"] * e["value"])
+                        .alias("pn"))
+    cent = F.broadcast(centers.select("center", "bucket", F.col("value").alias("cv")))
+    dots = (entries.select(key, F.explode("_e").alias("e"))
+            .select(key, F.col("e.bucket").alias("bucket"), F.col("e.value").alias("value"))
+            .join(cent, "bucket")
+            .groupBy(key).agg(*[F.sum(F.when(F.col("center") == F.lit(c), F.col("value") * F.col("cv"))).alias(f"d{i}")
+                                for i, c in enumerate(center_order)]))
+    j = pn.join(dots, key, "left")
+    dist = F.array(*[F.struct(F.greatest(F.col("pn") - 2 * F.coalesce(F.col(f"d{i}"), F.lit(0.0))
                                          + F.lit(float(norms.get(c, 0.0))), F.lit(0.0)).alias("sq"),
                               F.lit(i).alias("pos"))
                      for i, c in enumerate(center_order)])
     best = F.array_min(dist)
     names = F.array(*[F.lit(c) for c in center_order])
-    return j.select(key, names[best["pos"]].alias("center"), best["sq"].alias("sq_distance"))
+    return j.select(key, *carry, names[best["pos"]].alias("center"), best["sq"].alias("sq_distance"))

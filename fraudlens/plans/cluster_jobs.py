@@ -17,10 +17,14 @@ SEED_LABELS = ["OK", "SPAM", "FRAUD"]
 
 
 def labeled_vectors(s: Study) -> DataFrame:
-    """Labeled documents with TF-IDF ``features`` (IDF fitted on them), checkpointed for iteration."""
+    """Labeled documents with TF-IDF ``features`` (IDF fitted on them) and their token count.
+
+    The hashed counts are checkpointed once; the IDF is fitted on them and applied lazily, a per-row
+    product. MLlib's k-means persists its own input while it iterates."""
     docs = experiments.featurize(s.labeled_usable.select("id", "body", "label"))
+    docs = cut_lineage(docs.select("id", "label", F.size("words").alias("tokens"), "tf"))
     idf = features.fit_idf(docs, "tf", "features")
-    return cut_lineage(idf.transform(docs).select("id", "label", "words", "features"))
+    return idf.transform(docs).select("id", "label", "tokens", "features")
 
 
 def vector_rows(vectors: DataFrame) -> DataFrame:
@@ -30,9 +34,8 @@ def vector_rows(vectors: DataFrame) -> DataFrame:
 def _fit_rows(spark: SparkSession, vectors: DataFrame, model: KMeansModel) -> tuple[DataFrame, DataFrame]:
     centers = kmeans.centers_table(spark, model).withColumnRenamed("cluster", "center")
     k = len(model.clusterCenters())
-    near = kmeans.nearest_center(vectors.select("id"), vector_rows(vectors), centers, list(range(k)))
-    rows = (near.join(vectors.select("id", "label"), "id")
-            .select("id", "label", F.col("center").cast("int").alias("cluster"), "sq_distance"))
+    near = kmeans.nearest_center(vectors, centers, list(range(k)), carry=("label",))
+    rows = near.select("id", "label", F.col("center").cast("int").alias("cluster"), "sq_distance")
     return rows, centers.withColumnRenamed("center", "cluster")
 
 
@@ -92,7 +95,7 @@ def kmeans_model_round_trip(spark: SparkSession, data_dir: str, k: int = 3, mode
 
 def _seed_centers(vectors: DataFrame) -> DataFrame:
     """Per seed label, the vector of its message with the smallest h('1:' + id) among those with tokens."""
-    cand = (vectors.where(F.col("label").isin(*SEED_LABELS) & (F.size("words") >= 1))
+    cand = (vectors.where(F.col("label").isin(*SEED_LABELS) & (F.col("tokens") >= 1))
             .withColumn("h", keyed_hash("1:", F.col("id"))))
     chosen = cand.groupBy("label").agg(F.min(F.struct("h", "id")).alias("s")).select("label", F.col("s.id").alias("id"))
     return (vector_rows(vectors.join(chosen, "id"))
@@ -111,7 +114,7 @@ def distance_to_center(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, centers, order = _seeded(spark, data_dir)
     if not order:
         return spark.createDataFrame([], "id bigint, center_label string, distance double")
-    near = kmeans.nearest_center(vectors.select("id"), vector_rows(vectors), centers, order)
+    near = kmeans.nearest_center(vectors, centers, order)
     return near.select("id", F.col("center").alias("center_label"), F.sqrt("sq_distance").alias("distance"))
 
 
@@ -119,5 +122,5 @@ def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, centers, order = _seeded(spark, data_dir)
     if not order:
         return spark.createDataFrame([(0, 0.0)], "centers int, cost double")
-    near = kmeans.nearest_center(vectors.select("id"), vector_rows(vectors), centers, order)
+    near = kmeans.nearest_center(vectors, centers, order)
     return near.agg(F.lit(len(order)).alias("centers"), F.sum("sq_distance").alias("cost"))

@@ -115,11 +115,13 @@ def test_kmeans_four_points(spark):
     centers = sorted(tuple(c) for c in model.clusterCenters())
     assert centers == [(0.0, 1.0), (10.0, 1.0)]
     assert model.summary.trainingCost == pytest.approx(4.0)
-    # Long-form distances to the same centers, plus (0, 4): distance 3.
-    rows = [(1, 1, 0.0), (2, 1, 2.0), (3, 0, 10.0), (4, 0, 10.0), (4, 1, 2.0), (5, 1, 4.0)]
-    points = spark.createDataFrame(rows, "id long, bucket int, value double").where("value != 0")
+    # Distances to the same centers from sparse vectors, plus (0, 4): distance 3.
+    from pyspark.ml.linalg import SparseVector
+
+    vecs = [(1, SparseVector(2, {1: 0.0})), (2, SparseVector(2, {1: 2.0})), (4, SparseVector(2, {0: 10.0, 1: 2.0})),
+            (5, SparseVector(2, {1: 4.0})), (6, SparseVector(2, {}))]
+    points = spark.createDataFrame(vecs, ["id", "features"])
     cent = spark.createDataFrame([("a", 1, 1.0), ("b", 0, 10.0), ("b", 1, 1.0)], "center string, bucket int, value double")
-    keys = spark.createDataFrame([(i,) for i in range(1, 6)], "id long")
-    near = {r.id: (r.center, r.sq_distance) for r in kmeans.nearest_center(keys, points, cent, ["a", "b"]).collect()}
+    near = {r.id: (r.center, r.sq_distance) for r in kmeans.nearest_center(points, cent, ["a", "b"]).collect()}
     assert near[1] == ("a", pytest.approx(1.0)) and near[4] == ("b", pytest.approx(1.0))
-    assert near[5] == ("a", pytest.approx(9.0))
+    assert near[5] == ("a", pytest.approx(9.0)) and near[6] == ("a", pytest.approx(1.0))
