@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators import experiments, features, metrics, naive_bayes, sampling
 from fraudlens.plans.context import Study
-from fraudlens.session import job_dir
+from fraudlens.session import cut_lineage, job_dir
 
 
 # ---- sampling and splits ----------------------------------------------------------------------------
@@ -32,7 +32,9 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- features ------------------------------------------------------------------------------------------
 
 def _labeled_counts(s: Study) -> tuple[DataFrame, DataFrame]:
-    docs = features.with_words(s.labeled_usable.select("id", "body", "label"))
+    """The labeled documents with their tokens (checkpointed once, so counting documents and hashing
+    terms read it instead of rebuilding the corpus) and their hashed term counts."""
+    docs = cut_lineage(features.with_words(s.labeled_usable.select("id", "label", "body")).drop("body"))
     return docs, features.term_counts(docs, ["id"])
 
 
@@ -57,7 +59,8 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tokens, TF-IDF and label indices fitted on the curated documents; the IDF and label tables are
     saved for reuse. One row per document copy and occupied bucket."""
-    docs = experiments.featurize(Study(spark, data_dir).curated_usable.select("origin", "id", "body", "label"))
+    docs = cut_lineage(experiments.featurize(Study(spark, data_dir).curated_usable
+                                             .select("origin", "id", "body", "label")).drop("words", "body"))
     n_docs = docs.count()
     counts = features.explode_vector(docs, "tf", ["origin", "id", "label"], "count")
     idf = features.idf_table(counts, n_docs)
@@ -204,7 +207,6 @@ def cross_validate(spark: SparkSession, data_dir: str, alphas=(0.5, 1.0, 2.0), f
     index = features.label_index(docs)
     docs = docs.withColumn("fold", sampling.fold_of(F.col("id"), folds))
     docs = docs.join(F.broadcast(index.select("label", "label_index")), "label")
-    from fraudlens.session import cut_lineage
     docs = cut_lineage(docs)
     rows = []
     for k in range(folds):
