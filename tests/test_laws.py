@@ -97,3 +97,19 @@ def test_language_bar(spark):
     samples = Study(spark, data_dir("sf0.01")).raw("language_samples").where("lang IS NOT NULL")
     acc = language.holdout_accuracy(samples, sampling.split_side(F.col("sample_id"), "lang:"))
     assert acc >= 0.9 and not math.isnan(acc)
+
+
+def test_campaign_clusters_agree_with_clusters(spark):
+    from fraudlens.plans import similarity_jobs
+
+    d = data_dir("sf0.01")
+    s = Study(spark, d)
+    camp = similarity_jobs.campaign_clusters(spark, d)
+    clusters = similarity_jobs.duplicate_clusters(spark, d)
+    sizes = {r.cluster_id: r.size for r in clusters.select("cluster_id", "size").distinct().collect()}
+    rows = camp.collect()
+    assert rows and all(r.messages == sizes[r.cluster_id] for r in rows)
+    assert all(0 < r.fraud_messages <= r.messages and r.first_seen <= r.last_seen for r in rows)
+    fraud_ids = {r.id for r in s.labeled.where("label = 'FRAUD'").select("id").collect()}
+    fraud_clusters = {r.cluster_id for r in clusters.collect() if r.id in fraud_ids}
+    assert fraud_clusters <= {r.cluster_id for r in rows}
