@@ -201,13 +201,16 @@ def fraud_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str, alphas=(0.5, 1.0, 2.0), folds: int = 3) -> DataFrame:
-    """Mean accuracy over three hash folds for each smoothing value; IDF refitted on each training part."""
+    """Mean accuracy over three hash folds for each smoothing value; IDF refitted on each training part.
+
+    Each (fold, smoothing) run is evaluated on its own and returns one accuracy, so only one model is
+    broadcast at a time; the nine accuracies form the result.
+    """
     corpus = Study(spark, data_dir).labeled_usable.select("id", "body", "label")
-    docs = experiments.featurize(corpus)
-    index = features.label_index(docs)
+    docs = experiments.featurize(corpus).drop("words", "body")
     docs = docs.withColumn("fold", sampling.fold_of(F.col("id"), folds))
-    docs = docs.join(F.broadcast(index.select("label", "label_index")), "label")
-    docs = cut_lineage(docs)
+    index = cut_lineage(features.label_index(docs))
+    docs = cut_lineage(docs.join(F.broadcast(index.select("label", "label_index")), "label"))
     rows = []
     for k in range(folds):
         train = docs.where(F.col("fold") != k)
@@ -219,9 +222,9 @@ def cross_validate(spark: SparkSession, data_dir: str, alphas=(0.5, 1.0, 2.0), f
         for a in alphas:
             model = naive_bayes.fit_model(train_f, "features", "class_pos", a)
             pred = naive_bayes.predict(model, test_f, classes)
-            rows.append(pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"))
-                        .select(F.lit(float(a)).alias("alpha"), F.lit(k).alias("fold"), "acc"))
-    acc = reduce(DataFrame.unionByName, rows)
+            acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+            rows.append((float(a), k, float(acc)))
+    acc = spark.createDataFrame(rows, "alpha double, fold int, acc double")
     mean = acc.groupBy("alpha").agg(F.avg("acc").alias("mean_accuracy"))
     from pyspark.sql import Window
     best = F.row_number().over(Window.orderBy(F.col("mean_accuracy").desc(), F.col("alpha").asc())) == 1

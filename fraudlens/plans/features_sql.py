@@ -74,7 +74,7 @@ CURATED_DOCS = (f"SELECT row_number() OVER () AS doc, origin, id, label, body, {
 
 
 def nb_ctes(docs: str, *, idf_on: str = "all", use_idf: bool = True, balance: bool = False,
-            alpha: float = 1.0) -> str:
+            alpha: float = 1.0, side: str | None = None) -> str:
     """CTEs ending in ``pred(doc, id, origin, body, label, label_index, prediction, score)`` for a Naive
     Bayes hold-out experiment over the documents of ``docs``; also ``tf``, ``idf``, ``x``, ``model``."""
     idf_docs = "docs" if idf_on == "all" else "(SELECT * FROM docs WHERE side = 'train')"
@@ -87,7 +87,7 @@ kept AS (
     FROM docs WHERE label IN ('OK', 'SPAM'))
   WHERE r <= (SELECT count(*) FROM docs WHERE label = 'FRAUD')),""" if balance else "kept AS (SELECT * FROM docs),"
     return f"""{TEXT_CTES},
-docs AS (SELECT *, CASE WHEN {_hash('11:', 'id')} / 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END AS side,
+docs AS (SELECT *, {side or "CASE WHEN " + _hash('11:', 'id') + " / 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END"} AS side,
                 {_hash('1234:', 'id')} AS h1234 FROM ({docs})),
 doc_tokens AS (SELECT doc, unnest(words) AS token FROM docs),
 {BUCKET_CTES},
@@ -184,3 +184,98 @@ EXPERIMENT_CURATED_BALANCED_SQL = experiment_sql(CURATED_DOCS, balance=True)
 CURATED_FEATURES_SQL = nb_select(
     "SELECT d.origin, d.id, d.label, l.label_index, x.bucket, x.w AS weight "
     "FROM x JOIN docs d USING (doc) JOIN lidx l ON l.label = d.label", docs=CURATED_DOCS)
+
+
+def _cv_sql(alphas=(0.5, 1.0, 2.0), folds: int = 3) -> str:
+    parts = []
+    for a in alphas:
+        for k in range(folds):
+            side = f"CASE WHEN {_hash('cv:', 'id')} % {folds} = {k} THEN 'test' ELSE 'train' END"
+            inner = f"WITH {nb_ctes(LABELED_DOCS, idf_on='train', alpha=a, side=side)} " \
+                    "SELECT avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) FROM pred"
+            parts.append(f"SELECT {a} AS alpha, ({inner}) AS acc")
+    runs = " UNION ALL ".join(parts)
+    return f"""SELECT alpha, mean_accuracy, row_number() OVER (ORDER BY mean_accuracy DESC, alpha) = 1 AS best
+  FROM (SELECT CAST(alpha AS DOUBLE) AS alpha, avg(acc) AS mean_accuracy FROM ({runs}) GROUP BY alpha)"""
+
+
+CROSS_VALIDATE_SQL = _cv_sql()
+
+# Scoring of new documents with a model trained on every labeled document: ``targets`` are the
+# unlabeled store messages (score_new_messages) or all messages of current threads (thread_fraud_scores).
+UNLABELED_TARGETS = (f"SELECT m.id, m.thread_uid_id, {_words('m.body')} AS words FROM message_store m "
+                     "WHERE m.body IS NOT NULL AND NOT EXISTS (SELECT 1 FROM current_threads t "
+                     "WHERE t.thread_uid = m.thread_uid_id AND t.label IS NOT NULL)")
+THREAD_TARGETS = (f"SELECT m.id, m.thread_uid_id, {_words('m.body')} AS words FROM message_store m "
+                  "JOIN current_threads t ON t.thread_uid = m.thread_uid_id WHERE m.body IS NOT NULL")
+
+
+def _scoring_ctes(targets: str) -> str:
+    side = "'train'"
+    base = nb_ctes(LABELED_DOCS, side=side)
+    return base + f""",
+targets AS ({targets}),
+target_tokens AS (SELECT id, unnest(words) AS token FROM targets),
+tvocab AS (SELECT DISTINCT token FROM target_tokens WHERE token NOT IN (SELECT token FROM buckets)),
+th0 AS (SELECT token, hex(encode(token)) AS hx, octet_length(encode(token)) AS n FROM tvocab),
+th1 AS (SELECT token, hx, n, n // 4 AS nb, n % 4 AS tl FROM th0),
+th2 AS (SELECT token, hx, n, nb, tl,
+         list_transform(range(nb), lambda i: {_mix_k(_le('hx', 'i * 4', 4))}) AS ks FROM th1),
+th3 AS (SELECT token, hx, n, nb, tl,
+         list_reduce(list_prepend(42, ks), lambda acc, k:
+           (({_mul(_rotl('(xor(acc, k))', 13), 5)}) + 3864292196) % {M32}) AS h FROM th2),
+th4 AS (SELECT token, n, CASE WHEN tl = 0 THEN h ELSE xor(h, {_mix_k(
+    "CASE WHEN tl = 3 THEN " + _le('hx', 'nb * 4', 3) + " WHEN tl = 2 THEN " + _le('hx', 'nb * 4', 2)
+    + " ELSE " + _le('hx', 'nb * 4', 1) + " END")}) END AS h FROM th3),
+th5 AS (SELECT token, xor(xor(h, n), xor(h, n) >> 16) AS h FROM th4),
+th6 AS (SELECT token, {_mul('h', 0x85EBCA6B)} AS h FROM th5),
+th7 AS (SELECT token, xor(h, h >> 13) AS h FROM th6),
+th8 AS (SELECT token, {_mul('h', 0xC2B2AE35)} AS h FROM th7),
+all_buckets AS (SELECT token, bucket FROM buckets
+                UNION ALL SELECT token, CAST(xor(h, h >> 16) % 262144 AS INTEGER) FROM th8),
+ttf AS (SELECT id, bucket, count(*) AS cnt FROM target_tokens JOIN all_buckets USING (token) GROUP BY 1, 2),
+tx AS (SELECT id, bucket, cnt * coalesce(idf.idf, ln((SELECT n FROM n_idf) + 1.0)) AS w
+       FROM ttf LEFT JOIN idf USING (bucket)),
+ttw AS (SELECT id, sum(w) AS tw FROM tx GROUP BY id),
+tex AS (SELECT tx.id, m.label, sum(tx.w * (m.theta - sh.shared)) AS ex
+        FROM tx JOIN model m ON m.bucket = tx.bucket JOIN shared sh ON sh.label = m.label GROUP BY 1, 2),
+tscores AS (
+  SELECT t.id, sh.label AS cls, sh.log_prior + sh.shared * coalesce(ttw.tw, 0) + coalesce(e.ex, 0) AS score
+  FROM targets t CROSS JOIN shared sh LEFT JOIN ttw ON ttw.id = t.id
+  LEFT JOIN tex e ON e.id = t.id AND e.label = sh.label),
+tbest AS (
+  SELECT id, prediction FROM (
+    SELECT s.id, s.cls AS prediction,
+           row_number() OVER (PARTITION BY s.id ORDER BY s.score DESC, l.label_index) AS r
+    FROM tscores s JOIN lidx l ON l.label = s.cls) WHERE r = 1),
+tprob AS (
+  SELECT id, CASE WHEN bool_or(cls = 'FRAUD') THEN
+           sum(CASE WHEN cls = 'FRAUD' THEN exp(score - mx) END) / sum(exp(score - mx)) END AS fraud_probability
+  FROM (SELECT *, max(score) OVER (PARTITION BY id) AS mx FROM tscores) GROUP BY id),
+tpred AS (SELECT b.id, b.prediction, p.fraud_probability FROM tbest b JOIN tprob p USING (id))"""
+
+
+SCORE_NEW_MESSAGES_SQL = f"WITH {_scoring_ctes(UNLABELED_TARGETS)} SELECT id, prediction, fraud_probability FROM tpred"
+THREAD_FRAUD_SCORES_SQL = f"""WITH {_scoring_ctes(THREAD_TARGETS)}
+  SELECT t.thread_uid, t.label, count(*) AS messages, count(*) FILTER (WHERE p.prediction = 'FRAUD') AS predicted_fraud,
+         max(p.fraud_probability) AS max_fraud_probability
+  FROM tpred p JOIN targets g ON g.id = p.id JOIN current_threads t ON t.thread_uid = g.thread_uid_id
+  GROUP BY t.thread_uid, t.label"""
+
+# Distances of TF-IDF vectors (IDF over the labeled documents) to seed centers, one per seed label.
+SEED_CTES = nb_ctes(LABELED_DOCS, side="'train'") + f""",
+seeds AS (SELECT label AS center, arg_min(id, ({_hash('1:', 'id')}, id)) AS id FROM docs
+          WHERE label IN ('OK', 'SPAM', 'FRAUD') AND len(words) >= 1 GROUP BY label),
+cvec AS (SELECT s.center, x.bucket, x.w FROM seeds s JOIN x ON x.doc = s.id),
+cn AS (SELECT center, sum(w * w) AS cn FROM cvec GROUP BY center),
+pn AS (SELECT d.doc, coalesce(sum(x.w * x.w), 0) AS pn FROM docs d LEFT JOIN x ON x.doc = d.doc GROUP BY d.doc),
+dots AS (SELECT x.doc, c.center, sum(x.w * c.w) AS dot FROM x JOIN cvec c USING (bucket) GROUP BY 1, 2),
+dist AS (SELECT p.doc, c.center, greatest(p.pn - 2 * coalesce(d.dot, 0) + c.cn, 0) AS sq,
+                CASE c.center WHEN 'OK' THEN 0 WHEN 'SPAM' THEN 1 ELSE 2 END AS pos
+         FROM pn p CROSS JOIN cn c LEFT JOIN dots d ON d.doc = p.doc AND d.center = c.center),
+nearest AS (SELECT doc, center, sq FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc ORDER BY sq, pos) AS r FROM dist) WHERE r = 1)"""
+
+DISTANCE_TO_CENTER_SQL = f"WITH {SEED_CTES} SELECT doc AS id, center AS center_label, sqrt(sq) AS distance FROM nearest"
+KMEANS_COST_SQL = f"""WITH {SEED_CTES}
+  SELECT CAST((SELECT count(*) FROM seeds) AS INTEGER) AS centers, sum(sq) AS cost FROM nearest"""

@@ -31,6 +31,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="fraudlens-tests-")
     session = (SparkSession.builder.master("local[*]").appName("fraudlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
