@@ -158,3 +158,6 @@ TRAIN_TEST_SPLIT_SQL = with_corpus(f"""
 LABEL_INDEX_SQL = with_corpus("""
   SELECT label, n, CAST(row_number() OVER (ORDER BY n DESC, label) - 1 AS DOUBLE) AS label_index
   FROM (SELECT label, count(*) AS n FROM usable GROUP BY label)""")
+
+VERIFIED_FRAUDS_EXPORT_SQL = with_corpus("SELECT id, body FROM verified")
+LABELED_CORPUS_EXPORT_SQL = with_corpus("SELECT * FROM labeled")

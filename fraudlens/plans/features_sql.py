@@ -279,3 +279,50 @@ nearest AS (SELECT doc, center, sq FROM (
 DISTANCE_TO_CENTER_SQL = f"WITH {SEED_CTES} SELECT doc AS id, center AS center_label, sqrt(sq) AS distance FROM nearest"
 KMEANS_COST_SQL = f"""WITH {SEED_CTES}
   SELECT CAST((SELECT count(*) FROM seeds) AS INTEGER) AS centers, sum(sq) AS cost FROM nearest"""
+
+ALL_TARGETS = f"SELECT m.id, m.thread_uid_id, {_words('m.body')} AS words FROM message_store m WHERE m.body IS NOT NULL"
+STREAM_SCORE_MESSAGES_SQL = f"WITH {_scoring_ctes(ALL_TARGETS)} SELECT id, prediction, fraud_probability FROM tpred"
+
+FRAUD_STUDY_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS experiment, * FROM ({experiment_sql(docs, balance=bal)})"
+    for name, docs, bal in [("experiment_curated", CURATED_DOCS, False),
+                            ("experiment_labeled_balanced", LABELED_DOCS, True),
+                            ("experiment_curated_balanced", CURATED_DOCS, True)])
+
+# TF-IDF cosine over all stored messages (IDF over them), probes = verified ids among them.
+COSINE_CTES = f"""{TEXT_CTES},
+docs AS (SELECT id, {_words('body')} AS words FROM message_store WHERE body IS NOT NULL),
+doc_tokens AS (SELECT id AS doc, unnest(words) AS token FROM docs),
+{BUCKET_CTES},
+tf AS (SELECT doc, bucket, count(*) AS cnt FROM doc_tokens JOIN buckets USING (token) GROUP BY doc, bucket),
+idf AS (SELECT bucket, ln(((SELECT count(*) FROM docs) + 1.0) / (count(*) + 1.0)) AS idf FROM tf GROUP BY bucket),
+x AS (SELECT doc, bucket, cnt * idf AS w FROM tf JOIN idf USING (bucket)),
+nrm AS (SELECT doc, sqrt(sum(w * w)) AS nrm FROM x GROUP BY doc HAVING sum(w * w) > 0),
+u AS (SELECT x.doc, x.bucket, x.w / n.nrm AS u FROM x JOIN nrm n USING (doc)),
+probes AS (SELECT DISTINCT v.id FROM verified v JOIN nrm n ON n.doc = v.id WHERE v.id IS NOT NULL),
+pu AS (SELECT u.* FROM u JOIN probes p ON p.id = u.doc),
+cos AS (SELECT p.doc AS probe_id, d.doc AS nid, sum(p.u * d.u) AS cosine FROM pu p JOIN u d USING (bucket)
+        WHERE d.doc <> p.doc GROUP BY 1, 2)"""
+
+COSINE_NEIGHBORS_SQL = f"""WITH {COSINE_CTES},
+zero AS (SELECT doc AS nid FROM nrm ORDER BY doc LIMIT 6),
+cand AS (SELECT probe_id, nid, max(cosine) AS cosine FROM (
+  SELECT * FROM cos UNION ALL SELECT p.id, z.nid, 0.0 FROM probes p CROSS JOIN zero z WHERE z.nid <> p.id)
+  GROUP BY 1, 2)
+SELECT probe_id, CAST(rank AS INTEGER) AS rank, nid AS neighbor_id, cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY probe_id ORDER BY round(cosine, 12) DESC, nid) AS rank FROM cand)
+WHERE rank <= 5"""
+
+
+def _lookalike_sql(candidates: str) -> str:
+    return f"""WITH {COSINE_CTES},
+cands AS ({candidates}),
+hits AS (SELECT c.nid AS id, c.probe_id, c.cosine FROM cos c JOIN cands k ON k.id = c.nid
+         WHERE c.cosine >= 0.8 AND c.nid NOT IN (SELECT id FROM probes))
+SELECT id, arg_min(probe_id, (-round(cosine, 12), probe_id)) AS probe_id, max(cosine) AS cosine FROM hits GROUP BY id"""
+
+
+FRAUD_LOOKALIKE_ALERTS_SQL = _lookalike_sql(
+    "SELECT m.id FROM message_store m WHERE m.body IS NOT NULL AND NOT EXISTS (SELECT 1 FROM current_threads t "
+    "WHERE t.thread_uid = m.thread_uid_id AND t.label IS NOT NULL)")
+STREAM_FRAUD_LOOKALIKE_ALERTS_SQL = _lookalike_sql("SELECT id FROM message_store WHERE body IS NOT NULL")
