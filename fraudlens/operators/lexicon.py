@@ -1,4 +1,4 @@
-"""Token-level rewrites with reference lists: stop words, spelling lexicons and consonant skeletons.
+"""Token-level rewrites with lookup lists: stop words, spelling lexicons and consonant skeletons.
 
 A list with at most ``INLINE_LIMIT`` entries (checked by reading at most one entry more) becomes a literal
 set or map inside the expression, so rewriting is a narrow map with no shuffle. A longer list takes the

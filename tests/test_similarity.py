@@ -16,6 +16,7 @@ WORDS = "win cash now call you prize sale ka hai aap mubarak inaam jeet number r
 
 
 def _texts(seed: int = 7, n: int = 80):
+    # Made-up texts from a small word list, with near copies, case and spacing variants.
     rnd = random.Random(seed)
     base = [" ".join(rnd.choice(WORDS) for _ in range(rnd.randint(2, 12))) for _ in range(25)]
     out = []
