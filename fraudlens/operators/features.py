@@ -81,3 +81,24 @@ def label_index(docs: DataFrame, label: str = "label") -> DataFrame:
     counts = docs.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
     w = Window.orderBy(F.col("n").desc(), F.col(label).asc())
     return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("double"))
+
+
+def feature_pipeline(body: str = "body", label: str = "label", num_buckets: int = NUM_BUCKETS):
+    """The whole featurization as one MLlib ``Pipeline``: tokens (the same expression as ``tokenize``),
+    hashed counts, IDF and label indices (most frequent label first, ties alphabetical). Fitting it on a
+    corpus and transforming gives ``words``, ``tf``, ``features`` and ``label_index``; the fitted
+    ``PipelineModel`` can be saved and reused to featurize new messages the same way."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import SQLTransformer, StringIndexer
+
+    words = SQLTransformer(statement=(
+        f"SELECT *, CASE WHEN length(lower({body})) > 0 AND length(regexp_replace(lower({body}), "
+        f"'[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]+\\\\z', '')) = 0 THEN array() "
+        f"ELSE split(regexp_replace(lower({body}), '[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]+\\\\z', ''), "
+        f"'[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]', -1) END AS words FROM __THIS__"))
+    return Pipeline(stages=[
+        words,
+        hashing_tf("words", "tf", num_buckets),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=0),
+        StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="frequencyDesc"),
+    ])

@@ -125,3 +125,21 @@ def test_kmeans_four_points(spark):
     near = {r.id: (r.center, r.sq_distance) for r in kmeans.nearest_center(points, cent, ["a", "b"]).collect()}
     assert near[1] == ("a", pytest.approx(1.0)) and near[4] == ("b", pytest.approx(1.0))
     assert near[5] == ("a", pytest.approx(9.0)) and near[6] == ("a", pytest.approx(1.0))
+
+
+def test_feature_pipeline_matches_long_form(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    docs = spark.createDataFrame(SIX + [(7, "", "OK"), (8, "   ", "SPAM"), (9, "A  b ", "FRAUD")],
+                                 "id long, body string, label string")
+    model = features.feature_pipeline().fit(docs)
+    out = model.transform(docs)
+    expected_words = {r.id: r.w for r in docs.select("id", tokenize(F.col("body")).alias("w")).collect()}
+    assert {r.id: r.words for r in out.collect()} == expected_words
+    idx = {r.label: r.label_index for r in features.label_index(docs).collect()}
+    assert {r.label: r.label_index for r in out.select("label", "label_index").distinct().collect()} == idx
+    counts = features.term_counts(features.with_words(docs), ["id"])
+    long = {(r.id, r.bucket): r.weight for r in
+            features.tfidf_rows(counts, features.idf_table(counts, docs.count())).collect()}
+    rows = features.explode_vector(out, "features", ["id"], "weight").collect()
+    assert {(r.id, r.bucket): pytest.approx(r.weight) for r in rows} == long
