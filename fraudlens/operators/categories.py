@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.functions.dates import utc_week_monday
 from fraudlens.functions.text import word_runs
 from fraudlens.operators.lexicon import _bounded_rows
 
@@ -53,5 +54,5 @@ def weekly_trends(categorized: DataFrame, store: DataFrame) -> DataFrame:
     """Messages per ISO week (Monday) of received_at and category; ids missing from the store drop out."""
     j = categorized.where(F.col("id").isNotNull()).select("id", "category").join(
         store.select("id", "received_at"), "id")
-    week = F.to_date(F.date_trunc("week", F.col("received_at")))
+    week = utc_week_monday(F.col("received_at"))
     return j.groupBy(week.alias("week"), "category").agg(F.count(F.lit(1)).alias("messages"))

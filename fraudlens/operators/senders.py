@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.functions.dates import utc_date
+
 
 def sender_profile(store: DataFrame, threads: DataFrame) -> DataFrame:
     t = threads.select(F.col("thread_uid").alias("thread_uid_id"), "user_id", "label")
@@ -27,7 +29,7 @@ def daily_bursts(store: DataFrame, min_messages: int = 50, ratio: float = 3.0, d
     """(creator, day) rows with at least ``min_messages`` and ``ratio`` times the mean of the previous
     ``days`` calendar days (missing days count 0)."""
     daily = (store.where(F.col("creator").isNotNull())
-             .groupBy("creator", F.to_date("received_at").alias("day"))
+             .groupBy("creator", utc_date(F.col("received_at")).alias("day"))
              .agg(F.count(F.lit(1)).alias("messages")))
     w = (Window.partitionBy("creator").orderBy(F.unix_date("day"))
          .rangeBetween(-days, -1))
@@ -50,5 +52,5 @@ def top_senders(store: DataFrame, k: int = 20) -> DataFrame:
 def approx_distinct_senders_per_day(store: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct creators per UTC day of received_at."""
     return (store.where(F.col("creator").isNotNull())
-            .groupBy(F.to_date("received_at").alias("day"))
+            .groupBy(utc_date(F.col("received_at")).alias("day"))
             .agg(F.approx_count_distinct("creator", rsd).alias("senders")))

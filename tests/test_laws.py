@@ -113,3 +113,16 @@ def test_campaign_clusters_agree_with_clusters(spark):
     fraud_ids = {r.id for r in s.labeled.where("label = 'FRAUD'").select("id").collect()}
     fraud_clusters = {r.cluster_id for r in clusters.collect() if r.id in fraud_ids}
     assert fraud_clusters <= {r.cluster_id for r in rows}
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    d = data_dir("sf0.01")
+    out = {}
+    for tz in ["UTC", "America/New_York"]:
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            out[tz] = (sorted(map(tuple, text_jobs.approx_distinct_senders_per_day(spark, d).collect())),
+                       sorted(map(tuple, text_jobs.scam_category_trends(spark, d).collect())))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert out["UTC"] == out["America/New_York"]
