@@ -79,10 +79,21 @@ def candidate_pairs_prefix(sets: DataFrame, t: Fraction) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def compact_shingles(sets: DataFrame) -> DataFrame:
+    """Shingle sets as arrays of 64-bit hashes when no two distinct shingles share a hash (checked over
+    the distinct shingles, one aggregation), which makes joins and set intersections cheaper and keeps
+    them exact; otherwise the sets are returned unchanged."""
+    distinct = sets.select(F.explode("shingles").alias("sh")).distinct()
+    clash = distinct.groupBy(F.xxhash64("sh").alias("h")).agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    if not clash.isEmpty():
+        return sets
+    return sets.withColumn("shingles", F.transform("shingles", lambda x: F.xxhash64(x)))
+
+
 def jaccard_pairs(docs: DataFrame, threshold: float = 0.8, n: int = 3) -> DataFrame:
     """Exact all-pairs Jaccard join of documents ``(id, body)`` on word n-gram sets."""
     t = Fraction(threshold).limit_denominator(1000)
-    sets = cut_lineage(shingle_sets(docs, n))
+    sets = cut_lineage(compact_shingles(cut_lineage(shingle_sets(docs, n))))
     return _verify(candidate_pairs_prefix(sets, t), sets, t)
 
 
