@@ -44,3 +44,26 @@ STREAM_EXACT_DEDUP_SQL = """
   SELECT body, arg_min(id, (synced_at, id)) AS first_id, min(synced_at) AS first_synced_at,
          count(DISTINCT id) AS copies
   FROM sms_messages WHERE body IS NOT NULL GROUP BY body"""
+
+# Connected components of exact copies and Jaccard >= 0.8 pairs between keepers, by recursive
+# reachability (UNION removes repeats, so the walk ends); each node's cluster is the smallest id it reaches.
+_CLUSTER_CTES = JACCARD_PAIRS_SQL.split("q AS (", 1)[0] + """
+  pairs AS (
+    SELECT a, b FROM (
+      SELECT x.id AS a, y.id AS b, count(*) AS inter, any_value(x.n) AS na, any_value(y.n) AS nb
+      FROM sh x JOIN sh y ON x.s = y.s AND x.id < y.id GROUP BY x.id, y.id)
+    WHERE inter * 5 >= (na + nb - inter) * 4),
+  nodes AS (SELECT id, min(id) OVER (PARTITION BY body) AS keep_id FROM message_store WHERE body IS NOT NULL),
+  edges AS (SELECT id AS a, keep_id AS b FROM nodes WHERE id <> keep_id
+            UNION ALL SELECT keep_id, id FROM nodes WHERE id <> keep_id
+            UNION ALL SELECT a, b FROM pairs UNION ALL SELECT b, a FROM pairs),
+  walk(node, root) AS (SELECT id, id FROM nodes UNION SELECT e.b, w.root FROM walk w JOIN edges e ON e.a = w.node),
+  comp AS (SELECT node AS id, min(root) AS cluster_id FROM walk GROUP BY node),
+  sized AS (SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size FROM comp)"""
+
+DUPLICATE_CLUSTERS_SQL = "WITH RECURSIVE " + _CLUSTER_CTES.split("WITH ", 1)[1] + " SELECT * FROM sized"
+
+NEAR_DUPLICATE_STATS_SQL = "WITH RECURSIVE " + _CLUSTER_CTES.split("WITH ", 1)[1] + """
+  SELECT label, sum(m) AS messages, count(*) AS clusters, 1 - count(*) / sum(m) AS duplicate_share, max(m) AS largest
+  FROM (SELECT u.label, s.cluster_id, count(*) AS m FROM usable u JOIN sized s USING (id) GROUP BY 1, 2)
+  GROUP BY label"""
