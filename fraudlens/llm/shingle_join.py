@@ -9,31 +9,33 @@ Within tiles, sets are compared by bitmaps of hashed shingles first: a bit that
 lacks stands for a shingle that the other set lacks, which bounds the overlap from above. Only pairs that the
 bound leaves are intersected as sorted arrays.
 
-Equal sets count as one. Each set of a tile is compared with the first one of the tile; tiles in which all sets
-are linked by then, which is what groups of near copies come to, are done, and only the others compare more.
+Equal sets count as one. At first each set is compared in one of its tiles only. Tiles in which all sets are
+linked by then, which is what groups of near copies come to, are done, and only the others compare more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fraudlens.llm.text_arrays import (VISIBLE, mixed, slices, texts_of, window_hashes, windows_within, word_hashes,
                                        words_of)
 from fraudlens.operators.similarity import connected_components
 from fraudlens.session import cut_lineage
 
-BITS = 4096
+BITS = 2048
 #: Text whose tiles are sorted together in one task.
 _BUCKET_CHARS = 16 << 20
 #: Sets of a tile that are compared at once; a larger tile is compared block by block.
 _BLOCK = 256
+#: Sets with their shingles that one task compares, about.
+_PER_TASK = 2000
 _SHORT = np.random.default_rng(1).integers(1, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -227,20 +229,7 @@ def _bits_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """The pairs of sets ``a`` and ``b`` that link."""
-    def links(x: pa.Array, x_bits: pa.Array, y: pa.Array, y_bits: pa.Array) -> pa.Array:
-        xs, ys = _sets_of(x), _sets_of(y)
-        n, m = (np.fromiter(map(len, s), np.int64, len(s)) for s in (xs, ys))
-        may = _may_link(_bits_of(x_bits), _bits_of(y_bits), n, m, percent)
-        return pa.array([bool(ok) and _linked(p, q, percent) for ok, p, q in zip(may, xs, ys)], pa.bool_())
-
-    sides = [contents.select(F.col("set").alias(s), F.col("shingles").alias(f"{s}_shingles"), F.col("bits").alias(f"{s}_bits")) for s in "ab"]
-    joined = pairs.join(sides[0], "a").join(sides[1], "b")
-    return joined.filter(F.arrow_udf(links, BooleanType())("a_shingles", "a_bits", "b_shingles", "b_bits")).select("a", "b")
-
-
-def _compare_tile(cluster: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _compare_block(cluster: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between sets of different clusters, enough of them to connect all clusters that have any."""
     cluster, links = cluster.copy(), []
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -253,26 +242,75 @@ def _compare_tile(cluster: np.ndarray, bits: np.ndarray, sets: list[np.ndarray],
     return links
 
 
-def _compared(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Links within the tiles of ``members`` (``tile``, ``set``, ``cluster``, and ``n``, the sets in the tile).
+def _by_block(members: DataFrame, contents: DataFrame, result: str, found_in: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Applies ``found_in`` to each block of ``members`` (``block``, ``set``, ``cluster``), with the columns of
+    ``contents``. Small blocks share a task."""
+    buckets = 1 + members.count() // _PER_TASK
 
-    A tile of more than ``_BLOCK`` sets is split into blocks, and each pair of blocks is compared by itself.
-    """
-    blocks = F.ceil(F.col("n") / _BLOCK)
-    block = F.pmod(F.xxhash64("set"), blocks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
-    paired = members.select("*", block.alias("block"), other)
-    key = F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other"))
-    paired = paired.select("set", "cluster", key.alias("pair"))
+    def of_bucket(table: pa.Table) -> pa.Table:
+        table = table.drop(["bucket"]).combine_chunks().sort_by("block")
+        bounds = _runs(table["block"].to_numpy()).tolist()
+        return pa.concat_tables([found_in(table.slice(x, y - x)) for x, y in zip(bounds[:-1], bounds[1:])])
+
+    return (members.join(contents, "set").withColumn("bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
+            .groupBy("bucket").applyInArrow(of_bucket, result))
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        names, found = table["set"].to_numpy(), []
-        rows = _compare_tile(table["cluster"].to_numpy(), _bits_of(table["bits"]), _sets_of(table["shingles"]), percent)
-        found = np.array(rows, np.int64).reshape(-1, 2)
-        return pa.table({"a": names[found[:, 0]], "b": names[found[:, 1]]})
 
-    return paired.join(contents, "set").groupBy("pair").applyInArrow(compare, "a long, b long")
+def _compared(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of each block."""
+    def links(block: pa.Table) -> pa.Table:
+        found = _compare_block(block["cluster"].to_numpy(), _bits_of(block["bits"]), _sets_of(block["shingles"]), percent)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        names = block["set"].to_numpy()
+        return pa.table({"a": names[a], "b": names[b]})
+
+    return _by_block(members, contents, "a long, b long", links)
+
+
+def _hopeful(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Those ``members`` that may link with a set of another cluster in their block, as far as bit counts tell.
+    Most are gone by that, before any shingles have to be sent. Blocks of which the same sets are left become one."""
+    def hopeful(block: pa.Table) -> pa.Table:
+        cluster, bits, n = block["cluster"].to_numpy(), _bits_of(block["bits"]), block["n"].to_numpy()
+        kept = np.zeros(len(n), bool)
+        for i in range(1, len(n)):
+            apart = np.flatnonzero(cluster[:i] != cluster[i])
+            partners = apart[_may_link(bits[i], bits[apart], n[i], n[apart], percent)]
+            kept[partners] = True
+            kept[i] |= len(partners) > 0
+        sets = block["set"].to_numpy()[kept]
+        name = mixed(mixed(sets.view(np.uint64)).sum(keepdims=True)).view(np.int64)
+        return pa.table({"block": np.repeat(name, len(sets)), "set": sets, "cluster": cluster[kept]})
+
+    sizes = contents.select("set", "bits", F.floor(F.octet_length("shingles") / 8).alias("n"))
+    return _by_block(members, sizes, "block long, set long, cluster long", hopeful).distinct()
+
+
+def _first_blocks(members: DataFrame) -> DataFrame:
+    """Puts each set into one block: with the other sets that share its smallest tile mate. A large group is
+    spread over several blocks, each with that mate in it."""
+    mates = cut_lineage(members.groupBy("tile").agg(F.min("set").alias("mate")))
+    homes = cut_lineage(members.join(mates, "tile").groupBy("set").agg(F.min("mate").alias("mate")))
+    groups = cut_lineage(homes.groupBy("mate").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks")))
+    placed = homes.join(groups, "mate").select("set", "mate", F.pmod(F.xxhash64("set"), "blocks").alias("i"))
+    hosts = groups.select(F.col("mate").alias("set"), "mate", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("i"))
+    return placed.union(hosts).distinct().select(F.xxhash64("mate", "i").alias("block"), "set", F.col("set").alias("cluster"))
+
+
+def _remaining_blocks(members: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The tiles whose sets are not all in one cluster. A large tile is cut, and each two of its parts make a
+    block, so that all its sets still meet."""
+    grouped = members.join(clusters, "set")
+    tiles = grouped.groupBy("tile").agg(F.count("*").alias("n"), F.min("cluster").alias("x"), F.max("cluster").alias("y"))
+    tiles = cut_lineage(tiles.filter("x < y").select("tile", F.ceil(F.col("n") / _BLOCK).alias("parts")))
+    part = F.pmod(F.xxhash64("set"), F.col("parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    paired = grouped.join(tiles, "tile").select("tile", "set", "cluster", part.alias("part"), other.alias("other"))
+    return paired.select(F.xxhash64("tile", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "set", "cluster")
+
+
+def _clusters(sets: DataFrame, links: DataFrame) -> DataFrame:
+    return cut_lineage(connected_components(sets.withColumnRenamed("set", "id"), links).toDF("set", "cluster"))
 
 
 def link_documents(documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -297,18 +335,12 @@ def link_documents(documents: DataFrame, width: int, percent: int) -> DataFrame:
     members = cut_lineage(_tiles(usable, width, percent))
     sets = cut_lineage(members.select("set").distinct())
     contents = cut_lineage(_contents(usable, signatures, sets, width))
-    tiles = cut_lineage(members.groupBy("tile").agg(F.min("set").alias("a"), F.count("*").alias("n")))
-    firsts = members.join(tiles, "tile").filter("set <> a").select("a", F.col("set").alias("b")).distinct()
-    links = cut_lineage(_verified(cut_lineage(firsts), contents, percent))
-
-    clusters = cut_lineage(connected_components(sets.withColumnRenamed("set", "id"), links).toDF("set", "cluster"))
-    grouped = members.join(clusters, "set")
-    # In a tile of two sets, nothing is left to compare.
-    unclear = grouped.groupBy("tile").agg(F.count("*").alias("n"), F.min("cluster").alias("x"), F.max("cluster").alias("y"))
-    unclear = cut_lineage(unclear.filter("n > 2 and x < y").select("tile", "n"))
-    more = cut_lineage(_compared(grouped.join(unclear, "tile"), contents, percent))
+    links = cut_lineage(_compared(cut_lineage(_first_blocks(members)), contents, percent))
+    clusters = _clusters(sets, links)
+    remaining = cut_lineage(_hopeful(cut_lineage(_remaining_blocks(members, clusters)), contents, percent))
+    more = cut_lineage(_compared(remaining, contents, percent))
     if not more.isEmpty():
-        clusters = cut_lineage(connected_components(sets.withColumnRenamed("set", "id"), links.union(more)).toDF("set", "cluster"))
+        clusters = _clusters(sets, links.union(more))
 
     named = signatures.join(clusters, "set", "left").select("doc_id", "set", F.coalesce("cluster", "set").alias("cluster"))
     smallest = cut_lineage(named.groupBy("cluster").agg(F.min("doc_id").alias("component_id")))
