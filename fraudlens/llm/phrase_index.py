@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.text_arrays import ALPHANUMERIC, slices, texts_of, windows_within, words_of
@@ -192,7 +192,7 @@ def overlap_with_items(documents: DataFrame, items: DataFrame, width: int = WIND
 
 def remove_contaminated(documents: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
     """The documents that share no window with ``items``, with all their columns."""
-    key: Column = F.xxhash64("doc_id", "text")
+    key = F.xxhash64(documents["doc_id"], documents["text"])
     hit = overlap_with_items(documents.select(key.alias("doc_id"), "text"), items, width).filter("n_hit > 0")
     hit = cut_lineage(hit.select(F.col("doc_id").alias("found")).distinct())
-    return documents.join(hit, key == F.col("found"), "left_anti")
+    return documents.join(hit, key == hit["found"], "left_anti")

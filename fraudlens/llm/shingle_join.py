@@ -29,7 +29,7 @@ from fraudlens.llm.text_arrays import (VISIBLE, mixed, slices, texts_of, window_
 from fraudlens.operators.similarity import connected_components
 from fraudlens.session import cut_lineage
 
-BITS = 2048
+LEAST_BITS = 512
 #: Text whose tiles are sorted together in one task.
 _BUCKET_CHARS = 16 << 20
 #: Sets of a tile that are compared at once; a larger tile is compared block by block.
@@ -186,8 +186,10 @@ def _tiles(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _bitmap(values: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, bool)
-    bits[values % np.uint64(BITS)] = True
+    """Marks every fourth shingle, by hash, in about as many bits as the set has shingles."""
+    width = max(LEAST_BITS, 1 << len(values).bit_length())
+    bits = np.zeros(width, bool)
+    bits[values[values < np.uint64(1 << 62)] % np.uint64(width)] = True
     return np.packbits(bits).tobytes()
 
 
@@ -226,7 +228,10 @@ def _sets_of(column: pa.Array) -> list[np.ndarray]:
 
 
 def _bits_of(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITS // 64)
+    """Bitmaps in rows of one length: longer ones are folded, so that a bit stands for more shingles."""
+    maps = [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
+    width = min(map(len, maps))
+    return np.stack([np.bitwise_or.reduce(x.reshape(-1, width)) if len(x) > width else x for x in maps])
 
 
 def _compare_block(cluster: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -356,4 +361,4 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """One document of each component, the one with the smallest id, with all its columns. Documents without
     an id stay."""
     kept = cut_lineage(link_documents(documents, width, percent).filter("doc_id > component_id").select(F.col("doc_id").alias("gone")).distinct())
-    return documents.join(kept, F.col("doc_id") == F.col("gone"), "left_anti")
+    return documents.join(kept, documents["doc_id"] == kept["gone"], "left_anti")
