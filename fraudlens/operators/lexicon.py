@@ -68,7 +68,7 @@ def standardize(docs: DataFrame, words: str, lexicon: DataFrame, key: str = "id"
 def skeleton_canonical(tokens: DataFrame, token: str = "token") -> DataFrame:
     """Per distinct all-letter token: skeleton, occurrences n, and canonical, the most frequent spelling
     sharing its skeleton (ties to the smaller token); a token with an empty skeleton is its own canonical."""
-    counts = (tokens.where(F.col(token).rlike("^[a-z]+$"))
+    counts = (tokens.where(F.col(token).rlike(r"^[a-z]+\z"))
               .groupBy(F.col(token).alias("token")).agg(F.count(F.lit(1)).alias("n"))
               .withColumn("skeleton", consonant_skeleton(F.col("token"))))
     best = (counts.where(F.col("skeleton") != "").groupBy("skeleton")

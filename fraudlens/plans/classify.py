@@ -194,10 +194,11 @@ def fraud_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def fraud_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact ROC AUC of the FRAUD probability on the test rows of the labeled experiment."""
+    """Exact ROC AUC of the FRAUD probability on the test rows of the labeled experiment. There is no row if
+    no fraud was trained on."""
     e = _labeled_experiment(spark, data_dir)
     pred = e.predictions.where(F.col("fraud_probability").isNotNull())
-    return metrics.auc_roc(pred, "fraud_probability", F.col("label") == "FRAUD")
+    return metrics.auc_roc(pred, "fraud_probability", F.col("label") == "FRAUD").where("positives IS NOT NULL")
 
 
 def cross_validate(spark: SparkSession, data_dir: str, alphas=(0.5, 1.0, 2.0), folds: int = 3) -> DataFrame:

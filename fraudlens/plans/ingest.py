@@ -92,7 +92,7 @@ def quality_counts(log: DataFrame, store: DataFrame, thread_log: DataFrame) -> D
     store_stats = store.agg(
         F.count_if(F.col("body").isNull()).alias("null_body"),
         F.count_if(F.length("body") == 0).alias("empty_body"),
-        F.count_if((F.length("body") > 0) & F.col("body").rlike(f"^{WS}+$")).alias("blank_body"),
+        F.count_if((F.length("body") > 0) & F.col("body").rlike(rf"^{WS}+\z")).alias("blank_body"),
         F.count_if(F.col("thread_uid_id").isNull()).alias("null_thread_key"),
         F.count_if(F.col("synced_at") > F.col("received_at") + F.expr("INTERVAL 24 HOURS")).alias("late_rows"))
     thread_keys = thread_log.select(F.col("thread_uid").alias("thread_uid_id")).distinct()

@@ -12,7 +12,7 @@ VERIFIED_COLUMNS = ["id", "thread_uid_id", "creator", "body", "label"]
 
 def whole_number(x: Column) -> Column:
     """A floating-point key as BIGINT: NULL when NULL, fractional, not finite or out of range."""
-    return F.when((x == F.floor(x)) & (F.abs(x) < F.lit(9.2e18)), x.try_cast("bigint"))
+    return F.when((x == F.floor(x)) & (x >= -2.0 ** 63) & (x < 2.0 ** 63), x.try_cast("bigint"))
 
 
 def align_verified(sheet: DataFrame) -> DataFrame:
