@@ -186,10 +186,10 @@ def _tiles(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _bitmap(values: np.ndarray) -> bytes:
-    """Marks every fourth shingle, by hash, in about as many bits as the set has shingles."""
-    width = max(LEAST_BITS, 1 << len(values).bit_length())
+    """Marks all shingles, by hash, in two to four times as many bits as there are shingles."""
+    width = max(LEAST_BITS, 2 << len(values).bit_length())
     bits = np.zeros(width, bool)
-    bits[values[values < np.uint64(1 << 62)] % np.uint64(width)] = True
+    bits[values % np.uint64(width)] = True
     return np.packbits(bits).tobytes()
 
 
