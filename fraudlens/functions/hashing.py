@@ -3,10 +3,6 @@
 ``md5_prefix_hash`` is the first 8 hex digits of an MD5 digest read as an unsigned 32-bit number. Every
 reproducible choice in the library (samples, splits, folds, seed centers) ranks rows by it, so a result
 does not depend on partitioning or row order and can be recomputed in any SQL engine.
-
-``murmur3_bucket`` is the 32-bit MurmurHash3 (x86 variant, seed 42) of a string's UTF-8 bytes, taken
-non-negative modulo the number of buckets. It is the term hash of MLlib's ``HashingTF``, so long-form
-term rows and MLlib feature vectors agree bucket for bucket.
 """
 
 from __future__ import annotations
@@ -14,15 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MASK32 = 0xFFFFFFFF
-# MurmurHash3 x86_32 constants: block multipliers c1 and c2, the per-block add, the final-mix multipliers.
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-_N = 0xE6546B64
-_F1 = 0x85EBCA6B
-_F2 = 0xC2B2AE35
-HASHING_TF_SEED = 42
-
 
 def md5_prefix_hash(text: Column) -> Column:
     """Unsigned 32-bit value of the first 8 hex digits of md5(utf8(text))."""
@@ -37,67 +24,3 @@ def keyed_hash(prefix: str, key: Column) -> Column:
 def unit_hash(prefix: str, key: Column) -> Column:
     """``keyed_hash`` scaled to [0, 1)."""
     return keyed_hash(prefix, key) / F.lit(float(2 ** 32))
-
-
-def _let(value: Column, body) -> Column:
-    # Bind an expression once and reuse it in ``body``; keeps the expression tree linear in size.
-    return F.transform(F.array(value), body)[0]
-
-
-def _mul32(x: Column, c: int) -> Column:
-    # (x * c) mod 2^32 for 0 <= x < 2^32, split in 16-bit halves so no 64-bit product overflows.
-    return _let(x, lambda v: ((v.bitwiseAND(0xFFFF) * F.lit(c))
-                              + F.shiftleft((F.shiftright(v, 16) * F.lit(c)).bitwiseAND(0xFFFF), 16))
-                .bitwiseAND(_MASK32))
-
-
-def _rotl32(x: Column, r: int) -> Column:
-    return _let(x, lambda v: (F.shiftleft(v, r).bitwiseOR(F.shiftright(v, 32 - r))).bitwiseAND(_MASK32))
-
-
-def _mix_k(k: Column) -> Column:
-    return _mul32(_rotl32(_mul32(k, _C1), 15), _C2)
-
-
-def _le_word(hexstr: Column, start_byte: Column, nbytes: int) -> Column:
-    # Little-endian integer of ``nbytes`` bytes starting at byte ``start_byte`` (0-based) of a hex string.
-    parts = [F.substring(hexstr, start_byte * 2 + F.lit(2 * i + 1), 2) for i in reversed(range(nbytes))]
-    return F.conv(F.concat(*parts), 16, 10).cast("bigint")
-
-
-def murmur3_x86_32(text: Column, seed: int = HASHING_TF_SEED) -> Column:
-    """Unsigned 32-bit MurmurHash3 x86_32 of the UTF-8 bytes of ``text``, as a BIGINT in [0, 2^32)."""
-
-    def on_hex(hx: Column) -> Column:
-        nbytes = F.shiftright(F.length(hx), 1)
-        nblocks = F.shiftright(nbytes, 2)
-        idx = F.sequence(F.lit(0), F.greatest(nblocks - 1, F.lit(0)))
-        blocks = F.transform(idx, lambda i: F.when(i < nblocks, _mix_k(_le_word(hx, i * 4, 4))))
-        h = F.aggregate(
-            blocks, F.lit(seed).cast("bigint"),
-            lambda acc, k: F.when(k.isNull(), acc).otherwise(
-                (_mul32(_rotl32(acc.bitwiseXOR(k), 13), 5) + F.lit(_N)).bitwiseAND(_MASK32)))
-        tail_len = nbytes.bitwiseAND(3)
-        tail_start = nblocks * 4
-        tail = (F.when(tail_len == 3, _le_word(hx, tail_start, 3))
-                .when(tail_len == 2, _le_word(hx, tail_start, 2))
-                .when(tail_len == 1, _le_word(hx, tail_start, 1)))
-        h = F.when(tail_len > 0, h.bitwiseXOR(_mix_k(tail))).otherwise(h)
-        h = h.bitwiseXOR(nbytes.cast("bigint"))
-        h = _let(h, lambda v: v.bitwiseXOR(F.shiftright(v, 16)))
-        h = _mul32(h, _F1)
-        h = _let(h, lambda v: v.bitwiseXOR(F.shiftright(v, 13)))
-        h = _mul32(h, _F2)
-        return _let(h, lambda v: v.bitwiseXOR(F.shiftright(v, 16)))
-
-    return _let(F.hex(F.encode(text, "UTF-8")), on_hex)
-
-
-def murmur3_bucket(text: Column, num_buckets: int) -> Column:
-    """Bucket of a term: the signed MurmurHash3 value taken non-negative modulo ``num_buckets``."""
-    h = murmur3_x86_32(text)
-    if num_buckets & (num_buckets - 1) == 0:
-        # For a power of two, the non-negative remainder of the signed value is the low bits.
-        return h.bitwiseAND(num_buckets - 1).cast("int")
-    signed = F.when(h >= 2 ** 31, h - F.lit(2 ** 32)).otherwise(h)
-    return F.pmod(signed, F.lit(num_buckets)).cast("int")

@@ -6,6 +6,7 @@
 The message store and the current threads are both unique on their keys, so the labeled corpus is
 unique on ``id``. Both sides grow with the data, so the join is left to the planner (sort-merge, or a
 broadcast chosen by adaptive execution from measured sizes); NULL keys are filtered before the shuffle.
+Thread labels are written out before the join, so that Spark can split a thread with very many messages.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.session import cut_lineage
+
 CORPUS_COLUMNS = ["id", "thread_uid_id", "creator", "body", "label"]
 
 
 def messages_with_threads(store: DataFrame, threads: DataFrame) -> DataFrame:
     """Every stored message whose thread key matches a current thread, with the thread's label (or NULL)."""
-    t = threads.select(F.col("thread_uid").alias("thread_uid_id"), "label")
+    t = cut_lineage(threads.select(F.col("thread_uid").alias("thread_uid_id"), "label"))
     return (store.where(F.col("thread_uid_id").isNotNull())
             .join(t, "thread_uid_id", "inner")
             .select(*CORPUS_COLUMNS))

@@ -1,7 +1,7 @@
 """K-means on hashed TF-IDF vectors, and distances to fixed centers in long form.
 
-Fitting uses MLlib's ``KMeans`` (k-means|| start, Lloyd iterations) on sparse vectors, iterated to a
-fixed point (tolerance 0), so every center is the mean of the messages assigned to it. Centers are
+Fitting uses MLlib's ``KMeans`` (k-means|| start, Lloyd iterations) on sparse vectors, iterated until no
+center moves; every center is then the mean of the messages assigned to it, which the fit checks. Centers are
 exported as sparse rows ``(cluster, bucket, value)``; a center has at most one row per bucket, so the
 table is bounded by k x buckets.
 
@@ -11,14 +11,29 @@ message's entries to the center rows on bucket and a message sharing no bucket w
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: A center counts as still when it moves less than this.
+TOLERANCE = 1e-6
+#: Furthest that a center of a finished fit may lie from the mean of its messages.
+MAX_OFFSET = 1e-4
+
+
 def fit(vectors: DataFrame, k: int, seed: int = 1, max_iter: int = 500, features: str = "features") -> KMeansModel:
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol=features, predictionCol="cluster")
-    return km.fit(vectors)
+    """Fits ``k`` centers; raises an error if ``max_iter`` passes were too few. The start depends on how
+    ``vectors`` are partitioned and ordered, so equal fits need equal layouts."""
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=TOLERANCE, featuresCol=features, predictionCol="cluster")
+    model = km.fit(vectors)
+    means = model.transform(vectors).groupBy("cluster").agg(Summarizer.mean(F.col(features)).alias("mean")).collect()
+    centers = model.clusterCenters()
+    if any(np.linalg.norm(row["mean"].toArray() - centers[row["cluster"]]) > MAX_OFFSET for row in means):
+        raise RuntimeError(f"k-means has not converged after {max_iter} passes")
+    return model
 
 
 def centers_table(spark: SparkSession, model: KMeansModel) -> DataFrame:

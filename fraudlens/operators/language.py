@@ -18,12 +18,12 @@ NGRAM_BUCKETS = 1 << 16
 def char_ngrams(text: Column, max_n: int = 4) -> Column:
     padded = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"\s+", " "), F.lit(" "))
 
-    def gram_of(n: int):
-        return lambda i: F.concat(F.lit(f"{n}:"), F.substring(padded, i, n))
+    def grams(text: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.concat(F.lit(f"{n}:"), F.substring(text, i, n)))
 
-    grams = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))), gram_of(n))
-             for n in range(1, max_n + 1)]
-    return F.flatten(F.array(*grams))
+    # As the element of an array, the padded text is computed once and not again for every n-gram.
+    return F.flatten(F.transform(F.array(padded), lambda text: F.flatten(F.array(*[grams(text, n) for n in range(1, max_n + 1)]))))
 
 
 def pipeline(text: str = "text", label: str = "lang") -> Pipeline:

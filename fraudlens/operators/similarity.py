@@ -1,7 +1,7 @@
 """Duplicate and near-duplicate detection over message texts.
 
 - ``exact_groups``: identical bodies, keeper = smallest id. Aggregated map-side per body before the
-  shuffle, then joined back; a body shared by a third of all rows is split by adaptive skew-join handling.
+  shuffle, written out, then joined back, so that Spark splits a body shared by a third of all rows.
 - ``jaccard_pairs``: every pair of keepers whose word 3-gram sets reach Jaccard t, exactly. Candidates
   come from prefix filtering (Bayardo, Ma and Srikant, WWW 2007): shingles are ordered rarest first and
   two sets reaching t must share a shingle among their first |x| - ceil(t|x|) + 1; a length filter drops
@@ -29,7 +29,7 @@ from fraudlens.session import cut_lineage
 
 def exact_groups(docs: DataFrame) -> DataFrame:
     """``(id, keep_id, copies)`` for documents ``(id, body)``: identical bodies share the smallest id."""
-    groups = docs.groupBy("body").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
+    groups = cut_lineage(docs.groupBy("body").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("copies")))
     return docs.join(groups, "body").select("id", "keep_id", "copies")
 
 
@@ -79,21 +79,14 @@ def candidate_pairs_prefix(sets: DataFrame, t: Fraction) -> DataFrame:
             .select("a", "b").distinct())
 
 
-def compact_shingles(sets: DataFrame) -> DataFrame:
-    """Shingle sets as arrays of 64-bit hashes when no two distinct shingles share a hash (checked over
-    the distinct shingles, one aggregation), which makes joins and set intersections cheaper and keeps
-    them exact; otherwise the sets are returned unchanged."""
-    distinct = sets.select(F.explode("shingles").alias("sh")).distinct()
-    clash = distinct.groupBy(F.xxhash64("sh").alias("h")).agg(F.count(F.lit(1)).alias("k")).where("k > 1")
-    if not clash.isEmpty():
-        return sets
-    return sets.withColumn("shingles", F.transform("shingles", lambda x: F.xxhash64(x)))
-
-
 def jaccard_pairs(docs: DataFrame, threshold: float = 0.8, n: int = 3) -> DataFrame:
-    """Exact all-pairs Jaccard join of documents ``(id, body)`` on word n-gram sets."""
+    """All-pairs Jaccard join of documents ``(id, body)`` on word n-gram sets.
+
+    Shingles are compared by 64-bit hashes. Only a clash within the two sets of a pair could change its
+    similarity; clashes elsewhere in the corpus just add candidates.
+    """
     t = Fraction(threshold).limit_denominator(1000)
-    sets = cut_lineage(compact_shingles(cut_lineage(shingle_sets(docs, n))))
+    sets = cut_lineage(shingle_sets(docs, n).withColumn("shingles", F.transform("shingles", lambda x: F.xxhash64(x))))
     return _verify(candidate_pairs_prefix(sets, t), sets, t)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,9 +20,12 @@ def labeled_vectors(s: Study) -> DataFrame:
     """Labeled documents with TF-IDF ``features`` (IDF fitted on them) and their token count.
 
     The hashed counts are checkpointed once; the IDF is fitted on them and applied lazily, a per-row
-    product. MLlib's k-means persists its own input while it iterates."""
+    product. MLlib's k-means persists its own input while it iterates. Rows are laid out by id, in a number
+    of partitions that only the data decide, so that all jobs fit the same clusters whatever the settings."""
+    parts = 1 + math.isqrt(s.raw("sms_messages").count()) // 10
     docs = experiments.featurize(s.labeled_usable.select("id", "body", "label"))
-    docs = cut_lineage(docs.select("id", "label", F.size("words").alias("tokens"), "tf"))
+    docs = docs.select("id", "label", F.size("words").alias("tokens"), "tf")
+    docs = cut_lineage(docs.repartition(parts, "id").sortWithinPartitions("id"))
     idf = features.fit_idf(docs, "tf", "features")
     return idf.transform(docs).select("id", "label", "tokens", "features")
 

@@ -60,7 +60,8 @@ def discriminative_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _categorized_frauds(s: Study) -> DataFrame:
-    frauds = s.curated.where((F.col("label") == "FRAUD") & F.col("body").isNotNull())
+    # The only exact 'FRAUD' labels of the curated corpus are those of the verified sheet.
+    frauds = s.verified.where((F.col("label") == "FRAUD") & F.col("body").isNotNull())
     return categories.categorize(frauds, s.raw("scam_rules"))
 
 

@@ -58,7 +58,7 @@ def export_partitioned_by_label(corpus: DataFrame, path: str) -> DataFrame:
     """
     part = F.when(F.col("label").isNull(), F.lit("null")).otherwise(F.concat(F.lit("v_"), F.col("label")))
     (corpus.withColumn(PARTITION_COLUMN, part)
-     .repartition(PARTITION_COLUMN)
+     .hint("rebalance", PARTITION_COLUMN)  # a label with very many rows is written by several tasks
      .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path))
     schema = T.StructType(list(corpus.schema.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
     back = corpus.sparkSession.read.option("basePath", path).schema(schema).parquet(path)

@@ -126,3 +126,15 @@ def test_days_are_utc_whatever_the_session_zone(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert out["UTC"] == out["America/New_York"]
+
+
+def test_kmeans_jobs_agree_whatever_the_shuffle_partitions(spark):
+    folder = data_dir("sf0.001")
+    want = {(r.cluster, r.bucket): r.value for r in cluster_jobs.kmeans_centers(spark, folder).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {(r.cluster, r.bucket): r.value for r in cluster_jobs.kmeans_model_round_trip(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
