@@ -292,10 +292,14 @@ def _hopeful(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame
 
 
 def _first_blocks(members: DataFrame) -> DataFrame:
-    """Puts each set into one block: with the other sets that share its smallest tile mate. A large group is
-    spread over several blocks, each with that mate in it."""
-    mates = cut_lineage(members.groupBy("tile").agg(F.min("set").alias("mate")))
-    homes = cut_lineage(members.join(mates, "tile").groupBy("set").agg(F.min("mate").alias("mate")))
+    """Puts each set into one block, with others that have the same mate. The mate of a tile is its set with the
+    most tiles, and a set takes the mate that it meets most often. In a group of copies with different changes,
+    that is the text they were made from: it links with copies that are too far from each other. A large group
+    is spread over several blocks, each with the mate in it."""
+    reach = cut_lineage(members.groupBy("set").agg(F.count("*").alias("n")))
+    mates = cut_lineage(members.join(reach, "set").groupBy("tile").agg(F.max(F.struct("n", "set")).set.alias("mate")))
+    met = members.join(mates, "tile").groupBy("set", "mate").agg(F.count("*").alias("n"))
+    homes = cut_lineage(met.groupBy("set").agg(F.max(F.struct("n", "mate")).mate.alias("mate")))
     groups = cut_lineage(homes.groupBy("mate").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks")))
     placed = homes.join(groups, "mate").select("set", "mate", F.pmod(F.xxhash64("set"), "blocks").alias("i"))
     hosts = groups.select(F.col("mate").alias("set"), "mate", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("i"))
