@@ -10,7 +10,8 @@ lacks stands for a shingle that the other set lacks, which bounds the overlap fr
 bound leaves are intersected as sorted arrays.
 
 Equal sets count as one. At first each set is compared in one of its tiles only. Tiles in which all sets are
-linked by then, which is what groups of near copies come to, are done, and only the others compare more.
+linked by then, which is what groups of near copies come to, are done. In the others, bit counts tell which sets may link, and those are grouped, so that each is sent and
+compared once and not in every tile it shares.
 """
 
 from __future__ import annotations
@@ -253,7 +254,7 @@ def _by_block(members: DataFrame, contents: DataFrame, result: str, found_in: Ca
     buckets = 1 + members.count() // _PER_TASK
 
     def of_bucket(table: pa.Table) -> pa.Table:
-        table = table.drop(["bucket"]).combine_chunks().sort_by("block")
+        table = table.drop(["bucket"]).combine_chunks().sort_by([("block", "ascending"), ("set", "ascending")])
         bounds = _runs(table["block"].to_numpy()).tolist()
         return pa.concat_tables([found_in(table.slice(x, y - x)) for x, y in zip(bounds[:-1], bounds[1:])])
 
@@ -273,22 +274,23 @@ def _compared(members: DataFrame, contents: DataFrame, percent: int) -> DataFram
 
 
 def _hopeful(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Those ``members`` that may link with a set of another cluster in their block, as far as bit counts tell.
-    Most are gone by that, before any shingles have to be sent. Blocks of which the same sets are left become one."""
+    """Pairs of sets of different clusters in a block that may link, as far as bit counts tell. Of all such pairs
+    it gives only so many that they connect the same sets, which is fewer pairs than the block has sets."""
     def hopeful(block: pa.Table) -> pa.Table:
         cluster, bits, n = block["cluster"].to_numpy(), _bits_of(block["bits"]), block["n"].to_numpy()
-        kept = np.zeros(len(n), bool)
+        group, pairs = np.arange(len(n)), []
         for i in range(1, len(n)):
             apart = np.flatnonzero(cluster[:i] != cluster[i])
             partners = apart[_may_link(bits[i], bits[apart], n[i], n[apart], percent)]
-            kept[partners] = True
-            kept[i] |= len(partners) > 0
-        sets = block["set"].to_numpy()[kept]
-        name = mixed(mixed(sets.view(np.uint64)).sum(keepdims=True)).view(np.int64)
-        return pa.table({"block": np.repeat(name, len(sets)), "set": sets, "cluster": cluster[kept]})
+            joined, at = np.unique(group[partners], return_index=True)
+            pairs += [(i, j) for j in partners[at].tolist()]
+            group[np.isin(group, joined)] = i
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        names = block["set"].to_numpy()
+        return pa.table({"a": names[a], "b": names[b]})
 
     sizes = contents.select("set", "bits", F.floor(F.octet_length("shingles") / 8).alias("n"))
-    return _by_block(members, sizes, "block long, set long, cluster long", hopeful).distinct()
+    return _by_block(members, sizes, "a long, b long", hopeful).distinct()
 
 
 def _first_blocks(members: DataFrame) -> DataFrame:
@@ -346,7 +348,10 @@ def link_documents(documents: DataFrame, width: int, percent: int) -> DataFrame:
     contents = cut_lineage(_contents(usable, signatures, sets, width))
     links = cut_lineage(_compared(cut_lineage(_first_blocks(members)), contents, percent))
     clusters = _clusters(sets, links)
-    remaining = cut_lineage(_hopeful(cut_lineage(_remaining_blocks(members, clusters)), contents, percent))
+    hopeful = cut_lineage(_hopeful(cut_lineage(_remaining_blocks(members, clusters)), contents, percent))
+    # Sets that may link are in one group, in which each is compared once, however many tiles they share.
+    groups = _clusters(hopeful.select(F.explode(F.array("a", "b")).alias("set")).distinct(), hopeful)
+    remaining = cut_lineage(_remaining_blocks(groups.withColumnRenamed("cluster", "tile"), clusters))
     more = cut_lineage(_compared(remaining, contents, percent))
     if not more.isEmpty():
         clusters = _clusters(sets, links.union(more))
