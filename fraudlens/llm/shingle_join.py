@@ -10,8 +10,8 @@ lacks stands for a shingle that the other set lacks, which bounds the overlap fr
 bound leaves are intersected as sorted arrays.
 
 Equal sets count as one. At first each set is compared in one of its tiles only. Tiles in which all sets are
-linked by then, which is what groups of near copies come to, are done. In the others, bit counts tell which sets may link, and those are grouped, so that each is sent and
-compared once and not in every tile it shares.
+linked by then, which is what groups of near copies come to, are done. In the others, bit counts tell which
+sets may link, and those are grouped, so that each is sent and compared once and not in every tile it shares.
 """
 
 from __future__ import annotations
