@@ -7,12 +7,12 @@ category name; no match gives 'uncategorized'. The category depends on the body
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.dates import utc_week_monday
 from fraudlens.functions.text import word_runs
-from fraudlens.operators.lexicon import _bounded_rows
+from fraudlens.session import cut_lineage
 
 UNCATEGORIZED = "uncategorized"
 
@@ -27,22 +27,12 @@ def best_rule_per_term(rules: DataFrame) -> DataFrame:
 def categorize(df: DataFrame, rules: DataFrame, body: str = "body") -> DataFrame:
     """Add ``category`` to every row of ``df``."""
     terms = best_rule_per_term(rules)
-    small = _bounded_rows(terms)
-    if small is not None:
-        if not small:
-            return df.withColumn("category", F.lit(UNCATEGORIZED))
-        m = F.create_map(*[x for r in small for x in
-                           (F.lit(r.term), F.struct(F.lit(r.priority).alias("p"), F.lit(r.category).alias("c")))])
-        hits: Column = F.filter(F.transform(word_runs(F.col(body)), lambda w: F.try_element_at(m, w)),
-                                lambda x: x.isNotNull())
-        return df.withColumn("category", F.coalesce(F.array_min(hits)["c"], F.lit(UNCATEGORIZED)))
-    # Long rule lists: categorize each distinct body by a join, then attach by body.
+    # Each distinct body is categorized once. The written result lets Spark split a body that many rows share.
     bodies = df.select(body).distinct()
     words = bodies.select(body, F.explode(F.array_distinct(word_runs(F.col(body)))).alias("term"))
-    best = (words.join(terms, "term").groupBy(body)
-            .agg(F.min(F.struct("priority", "category"))["category"].alias("category")))
-    return (df.join(best, body, "left")
-            .withColumn("category", F.coalesce("category", F.lit(UNCATEGORIZED))))
+    best = cut_lineage(words.join(terms, "term").groupBy(body)
+                       .agg(F.min(F.struct("priority", "category"))["category"].alias("category")))
+    return df.join(best, body, "left").select(*df.columns, F.coalesce("category", F.lit(UNCATEGORIZED)).alias("category"))
 
 
 def category_counts(categorized: DataFrame) -> DataFrame:

@@ -1,46 +1,31 @@
 """Token-level rewrites with lookup lists: stop words, spelling lexicons and consonant skeletons.
 
-A list with at most ``INLINE_LIMIT`` entries (checked by reading at most one entry more) becomes a literal
-set or map inside the expression, so rewriting is a narrow map with no shuffle. A longer list takes the
-general path: tokens are exploded with their positions, joined to the list, and gathered back in order
-per message (a message's own tokens only, so no group grows with the corpus).
+Tokens are exploded with their positions, joined to the list, and gathered back in order per message (a
+message's own tokens only, so no group grows with the corpus). Spark broadcasts the list where its measured
+size allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.text import consonant_skeleton
 
-INLINE_LIMIT = 10_000
 
-
-def _bounded_rows(df: DataFrame, limit: int = INLINE_LIMIT):
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def _regather(df: DataFrame, key: str, out: str) -> DataFrame:
-    return (df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t"))
-            .select(key, F.transform("_t", lambda x: x["token"]).alias(out)))
-
-
-def _with_regathered(docs: DataFrame, key: str, words: str, rows: DataFrame) -> DataFrame:
-    gathered = _regather(rows, key, words)
-    return (docs.select(key).join(gathered, key, "left")
-            .select(key, F.coalesce(F.col(words), F.array().cast("array<string>")).alias(words)))
+def _rewritten(docs: DataFrame, key: str, words: str, lookup: DataFrame, token: Column) -> DataFrame:
+    """``words`` with each token replaced by ``token``, an expression over the token and its row of ``lookup``;
+    tokens for which it is null go. Every message stays, even without any token left."""
+    tokens = docs.select(key, F.posexplode_outer(words).alias("pos", "token")).join(lookup, "token", "left")
+    placed = F.when(token.isNotNull(), F.struct("pos", token.alias("token")))
+    return (tokens.groupBy(key).agg(F.array_sort(F.collect_list(placed)).alias("_t"))
+            .select(key, F.transform("_t", lambda x: x["token"]).alias(words)))
 
 
 def remove_words(docs: DataFrame, words: str, stop: DataFrame, key: str = "id") -> DataFrame:
     """Drop every token equal to a word of ``stop`` (column ``word``); order, repeats and '' stay."""
-    stop_set = stop.select(F.col("word").alias("token")).distinct()
-    small = _bounded_rows(stop_set)
-    if small is not None:
-        lit = F.array(*[F.lit(r.token) for r in small]).cast("array<string>")
-        return docs.select(key, F.filter(words, lambda t: ~F.array_contains(lit, t)).alias(words))
-    exploded = docs.select(key, F.posexplode(words).alias("pos", "token"))
-    return _with_regathered(docs, key, words, exploded.join(stop_set, "token", "left_anti"))
+    stop_set = stop.select(F.col("word").alias("token")).distinct().withColumn("stop", F.lit(True))
+    return _rewritten(docs, key, words, stop_set, F.when(F.col("stop").isNull(), F.col("token")))
 
 
 def usable_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -52,17 +37,8 @@ def usable_lexicon(lexicon: DataFrame) -> DataFrame:
 
 def standardize(docs: DataFrame, words: str, lexicon: DataFrame, key: str = "id") -> DataFrame:
     """Replace each token equal to a usable lexicon variant by its canonical form, keeping order."""
-    lex = usable_lexicon(lexicon)
-    small = _bounded_rows(lex)
-    if small is not None:
-        if not small:
-            return docs.select(key, words)
-        m = F.create_map(*[x for r in small for x in (F.lit(r.variant), F.lit(r.canonical))])
-        return docs.select(key, F.transform(words, lambda t: F.coalesce(F.try_element_at(m, t), t)).alias(words))
-    exploded = docs.select(key, F.posexplode(words).alias("pos", "token"))
-    rewritten = (exploded.join(lex.withColumnRenamed("variant", "token"), "token", "left")
-                 .select(key, "pos", F.coalesce("canonical", "token").alias("token")))
-    return _with_regathered(docs, key, words, rewritten)
+    lookup = usable_lexicon(lexicon).withColumnRenamed("variant", "token")
+    return _rewritten(docs, key, words, lookup, F.coalesce("canonical", "token"))
 
 
 def skeleton_canonical(tokens: DataFrame, token: str = "token") -> DataFrame:
