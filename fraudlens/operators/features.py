@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fraudlens.functions.text import tokenize
 
 NUM_BUCKETS = 1 << 18
-_SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 def with_words(df: DataFrame, body: str = "body", out: str = "words") -> DataFrame:
@@ -37,7 +36,7 @@ def with_term_vector(df: DataFrame, words: str = "words", out: str = "tf",
 
 def sparse_entries(vector: str) -> Column:
     """Non-zero entries of a sparse MLlib vector column as ``array<struct<bucket int, value double>>``."""
-    v = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _SPARSE)["v"]
+    v = F.unwrap_udt(vector)
     return F.zip_with(v["indices"], v["values"],
                       lambda i, x: F.struct(i.alias("bucket"), x.alias("value")))
 
