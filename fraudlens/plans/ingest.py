@@ -11,7 +11,7 @@ from fraudlens.session import job_dir
 from fraudlens.sources import export
 from fraudlens.sources.messages import message_store, write_message_store
 from fraudlens.sources.tables import read_table
-from fraudlens.sources.threads import current_threads, upsert_threads
+from fraudlens.sources.threads import THREAD_COLUMNS, current_threads, parse_thread_lines, upsert_threads
 from fraudlens.sources.users import current_users, parse_user_lines, rejected_user_lines, upsert_users
 from fraudlens.sources.versioned import VersionedTable
 
@@ -120,3 +120,11 @@ def corpus_quality_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     if written.where("check = 'log_rows' AND n > 0").isEmpty():
         raise RuntimeError("the message sync log is empty")
     return written
+
+
+def threads_csv_scan(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Threads of the raw export. Lines that can't be read are written to ``rejected_dir`` with the reason."""
+    parsed = parse_thread_lines(spark.read.schema("line_id long, line string").parquet(f"{data_dir}/thread_lines.parquet"))
+    rejected = parsed.filter("reason is not null").select("line_id", "line", "reason")
+    rejected.write.parquet(rejected_dir or job_dir(spark, "rejected-threads"))
+    return parsed.filter("reason is null").select("line_id", *THREAD_COLUMNS)
