@@ -86,6 +86,24 @@ def test_mix_stays_within_one_block_of_the_targets(spark):
     assert source_mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_weights_of_any_number_of_sources(spark):
+    rows = [(i, str(i), "large" if i % 3 == 0 else f"s{i % 1201}") for i in range(7206)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = Counter(source for _, _, source in rows)
+    shares = {r.source_key[1:]: r.share for r in source_mixing.source_shares(docs).collect()}
+    total, period = sum(n**source_mixing.SMOOTHING for n in sizes.values()), sum(shares.values())
+    for source, n in sizes.items():
+        assert abs(shares[source] / period / (n**source_mixing.SMOOTHING / total) - 1) <= 1 / source_mixing.LEAST_SLOTS
+    assert source_mixing.mixing_plan(docs).select("doc_id").distinct().count() == len(rows)
+
+
+def test_mix_uses_very_light_sources_seldom(spark, monkeypatch):
+    monkeypatch.setattr(source_mixing, "LONGEST", 1000)
+    docs = spark.createDataFrame([(i, str(i), "a" if i else "b") for i in range(80_000)], "doc_id long, text string, source string")
+    used = source_mixing.mixing_plan(docs, {"a": 0.9998, "b": 0.0002}).filter("source = 'b'").count()
+    assert 1 <= used <= 3
+
+
 def test_token_files_equal_the_tokenizer(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["a  b\n\nc\n d \n", "é – ×, 'ok' it's we'll x'sfoo", "", None, "  a　b  c ", "12,3 a1!b2 <|endoftext|>", "日本語, ok。",
