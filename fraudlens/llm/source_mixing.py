@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from fraudlens.session import cut_lineage
 
+#: Most documents, on average, that are sorted together to be numbered.
+_BUCKET = 4096
 #: Slots of the shortest period.
 PERIOD = 1000
 #: Slots of a period that each source should have at least.
@@ -43,7 +45,7 @@ def _source() -> Column:
 
 
 def source_shares(documents: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """Per source: ``n_blocks``, ``share``, its slots of a period, and ``every``: it uses one of so many of its
+    """Per source: ``n`` documents in ``n_blocks``, ``share``, its slots of a period, and ``every``: it uses one of so many of its
     slots. Shares add up to the length of the period.
 
     ``weights`` names target weights; sources that it leaves out weigh nothing, and still get a slot.
@@ -53,6 +55,9 @@ def source_shares(documents: DataFrame, weights: dict[str | None, float] | None
     if weights is not None:
         pairs = [F.lit(x) for k, w in weights.items() for x in ("" if k is None else f"={k}", float(w))]
         weight = F.coalesce(F.create_map(*pairs)[F.col("source_key")], F.lit(0.0))
+    # Slots are given to blocks. The last block of a source may be short, so that it needs more of them.
+    n_blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
+    weight = weight * n_blocks / F.col("n")
     everything = Window.partitionBy()  # one row per source
     n_sources, total = F.count("*").over(everything), F.sum("weight").over(everything)
     weighed = counts.withColumn("weight", weight).withColumn("weight", F.when(total > 0, F.col("weight") / total).otherwise(1 / n_sources))
@@ -64,7 +69,7 @@ def source_shares(documents: DataFrame, weights: dict[str | None, float] | None
     shared = wanted.withColumn("share", (1 + F.floor("wanted") + (rank <= left).cast("int")).cast("int"))
     light = (F.col("weight") > 0) & (F.col("share") < LEAST_SLOTS)
     every = F.when(light, F.greatest(F.lit(1.0), F.col("share") / (F.col("weight") * F.col("period")))).otherwise(1.0)
-    return shared.select("source_key", F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("n_blocks"), "share", every.alias("every"))
+    return shared.select("source_key", "n", n_blocks.alias("n_blocks"), "share", every.alias("every"))
 
 
 def period_schedule(shares: DataFrame) -> DataFrame:
@@ -91,6 +96,21 @@ def period_schedule(shares: DataFrame) -> DataFrame:
     return shares.sparkSession.createDataFrame(pa.table(columns))
 
 
+def _numbered(keyed: DataFrame) -> DataFrame:
+    """Numbers the documents of each source from 0, in a shuffled order that is the same in every run.
+
+    ``keyed`` has ``source_key``, its number of documents ``n``, and ``place``, a hash of the document. A source is
+    dealt over buckets by the hash. Documents are numbered within their bucket, after those of earlier buckets.
+    """
+    buckets = F.greatest(F.ceil(F.sqrt("n")), F.ceil(F.col("n") / _BUCKET))
+    dealt = keyed.withColumn("bucket", F.pmod("place", buckets))
+    sizes = dealt.groupBy("source_key", "bucket").agg(F.count("*").alias("held"))
+    earlier = F.sum("held").over(Window.partitionBy("source_key").orderBy("bucket")) - F.col("held")
+    before = cut_lineage(sizes.select("source_key", "bucket", earlier.alias("before")))
+    within = F.row_number().over(Window.partitionBy("source_key", "bucket").orderBy("place")) - 1
+    return dealt.withColumn("within", within).join(F.broadcast(before), ["source_key", "bucket"]).withColumn("number", F.col("before") + F.col("within"))
+
+
 def _mixed(documents: DataFrame, weights: dict[str | None, float] | None) -> DataFrame:
     """``documents`` as one struct column ``d``, with a row for each time that a document is used."""
     shares = cut_lineage(source_shares(documents, weights))
@@ -103,12 +123,12 @@ def _mixed(documents: DataFrame, weights: dict[str | None, float] | None) -> Dat
     last = slot_number(F.col("n_blocks") - 1)
     slot_of_last = F.floor(last / F.col("share")) * period + F.col("slot")
     sources = (shares.join(schedule, "source_key").filter(F.col("k") == last % F.col("share"))
-               .select("source_key", "n_blocks", "share", "every", F.max(slot_of_last).over(Window.partitionBy()).alias("end")))
+               .select("source_key", "n", "n_blocks", "share", "every", F.max(slot_of_last).over(Window.partitionBy()).alias("end")))
 
     keyed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("d"), _source().alias("source_key"),
                              F.xxhash64("doc_id", "text").alias("place"))
     rounds = F.floor((F.col("end") / max(period, 1) + 1) * F.col("share") / F.col("every") / F.col("n_blocks"))
-    used = (keyed.join(F.broadcast(sources), "source_key").withColumn("block", F.pmod("place", "n_blocks"))
+    used = (_numbered(keyed.join(F.broadcast(sources), "source_key")).withColumn("block", F.floor(F.col("number") / BLOCK_DOCUMENTS))
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), rounds)))
             .withColumn("turn", slot_number(F.col("epoch") * F.col("n_blocks") + F.col("block")))
             .withColumn("k", (F.col("turn") % F.col("share")).cast("int")))
@@ -122,8 +142,8 @@ def mixing_plan(documents: DataFrame, weights: dict[str | None, float] | None =
     """When each document is used: ``doc_id``, ``source``, ``epoch`` (0 for the first use), ``block``, ``slot``,
     and the block's ``release`` and ``deadline``. Training reads the documents in order of ``slot``.
 
-    Blocks are drawn by a hash of id and text, so they hold ``BLOCK_DOCUMENTS`` documents on average, and equal
-    rows share a block. Rows without a source are mixed as one source.
+    A block holds ``BLOCK_DOCUMENTS`` documents, drawn by a hash of id and text; only the last one of a source may
+    hold fewer. Rows without a source are mixed as one source.
     """
     return _mixed(documents, weights).select("d.doc_id", "d.source", "epoch", "block", "slot", "release", "deadline")
 

@@ -91,16 +91,25 @@ def test_mix_keeps_weights_of_any_number_of_sources(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sizes = Counter(source for _, _, source in rows)
     shares = {r.source_key[1:]: r.share for r in source_mixing.source_shares(docs).collect()}
-    total, period = sum(n**source_mixing.SMOOTHING for n in sizes.values()), sum(shares.values())
-    for source, n in sizes.items():
-        assert abs(shares[source] / period / (n**source_mixing.SMOOTHING / total) - 1) <= 1 / source_mixing.LEAST_SLOTS
+    # Slots hold up to 8 documents, so a source with short blocks needs more of them.
+    slots = {source: n**source_mixing.SMOOTHING / (n / -(-n // 8)) for source, n in sizes.items()}
+    for source, wanted in slots.items():
+        assert abs(shares[source] / sum(shares.values()) / (wanted / sum(slots.values())) - 1) <= 1 / source_mixing.LEAST_SLOTS
     assert source_mixing.mixing_plan(docs).select("doc_id").distinct().count() == len(rows)
 
 
+def test_blocks_of_the_mix_are_full(spark):
+    docs = spark.createDataFrame([(i, str(i), "a" if i % 4 else "b") for i in range(2005)] + [(7, "7", "a")] * 3, "doc_id long, text string, source string")
+    first = source_mixing.mixing_plan(docs).filter("epoch = 0").groupBy("source", "block").count().collect()
+    for source, n in (("a", 1506), ("b", 502)):
+        sizes = {r.block: r["count"] for r in first if r.source == source}
+        assert [sizes[i] for i in range(len(sizes))] == [8] * (n // 8) + [n % 8]
+
+
 def test_mix_uses_very_light_sources_seldom(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "LONGEST", 1000)
     docs = spark.createDataFrame([(i, str(i), "a" if i else "b") for i in range(80_000)], "doc_id long, text string, source string")
-    used = source_mixing.mixing_plan(docs, {"a": 0.9998, "b": 0.0002}).filter("source = 'b'").count()
+    used = source_mixing.mixing_plan(docs, {"a": 0.999975, "b": 0.000025}).filter("source = 'b'").count()
     assert 1 <= used <= 3
 
 
