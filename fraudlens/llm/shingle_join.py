@@ -367,7 +367,19 @@ def link_documents(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns. Documents without
-    an id stay."""
-    kept = cut_lineage(link_documents(documents, width, percent).filter("doc_id > component_id").select(F.col("doc_id").alias("gone")).distinct())
-    return documents.join(kept, documents["doc_id"] == kept["gone"], "left_anti")
+    """One row of each group of near copies, the one with the smallest id, with all its columns.
+
+    Rows are told apart by id and text: of rows that repeat both, one stays, and texts that share an id are judged
+    each by itself. Documents without an id stay.
+    """
+    key = F.when(documents["doc_id"].isNotNull(), F.xxhash64(documents["doc_id"], documents["text"]))
+    linked = link_documents(documents.select(key.alias("doc_id"), "text"), width, percent).filter("doc_id is not null")
+    rows = linked.groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("n"))
+    named = cut_lineage(rows.join(documents.select(key.alias("key"), "doc_id").distinct(), "key"))
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("first"))
+    judged = cut_lineage(named.join(first, "component_id").select(F.col("key").alias("found"), "n", (F.col("key") == F.col("first")).alias("stays")))
+    gone, repeated = judged.filter("not stays"), judged.filter("stays and n > 1")
+    if repeated.isEmpty():
+        return documents.join(gone, key == F.col("found"), "left_anti")
+    single = documents.join(judged.filter("not stays or n > 1"), key == F.col("found"), "left_anti")
+    return single.union(documents.join(repeated, key == F.col("found"), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -58,5 +58,13 @@ def test_keeps_one_of_each_group(spark):
     assert sorted(r.set for r in kept.collect()) == [2, 3, 4, 5]
 
 
+def test_repeated_rows_and_ids_lose_copies_only(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(2, text), (2, text), (4, text + " more"), (4, "a text of its own"), (5, "..."), (5, "..."), (5, "!"), (None, text)]
+    kept = shingle_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(2, text), (4, "a text of its own"), (5, "..."), (5, "!"), (None, text)], key=str)
+
+
 def test_empty_table(spark):
     assert shingle_join.link_documents(spark.createDataFrame([], "doc_id long, text string"), 4, 85).count() == 0
