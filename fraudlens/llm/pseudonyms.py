@@ -21,11 +21,18 @@ ROUNDS = 10
 _EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _SECRET = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 _ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
-_DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
-_PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
-_CARD = r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])"
+_DATE = (r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
+         r"|(?<![0-9]|[0-9][./-])[0-3]?[0-9](?:\.[0-3]?[0-9]\.|/[0-3]?[0-9]/|-[0-3]?[0-9]-)(?:19|20)[0-9]{2}(?![0-9]|[./-][0-9])")
+_PHONE = r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:(?:[ .-][0-9]{2}){4}|(?:[ .-]?[0-9]{2,4}){2,3})(?![0-9])"
+_CARD = r"(?<![0-9])(?:[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7})(?![0-9])"
+#: Without a country code: an area in brackets, a leading zero, or the groups that are usual in America and Spain.
+_NATIONAL = (r"(?<![0-9+]|[0-9][.,/-])(?:\([0-9]{2,5}\)[ .-]?[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}"
+             r"|0[1-9](?:[0-9]{8}|(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})"
+             r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,8}(?:[ -][0-9]{2,4}){0,2}"
+             r"|[2-9][0-9]{2}[.-][0-9]{3}[.-][0-9]{4}"
+             r"|[6-9][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3}(?: [0-9]{2}){2})(?![0-9]|[.,/-][0-9])")
 #: In order of precedence where two kinds could start at the same place.
-PERSONAL = "|".join((_EMAIL, _SECRET, _ADDRESS, _DATE, _PHONE, _CARD))
+PERSONAL = "|".join((_EMAIL, _SECRET, _ADDRESS, _DATE, _PHONE, _CARD, _NATIONAL))
 
 _FIRST_DAY = datetime.date(1900, 1, 1)
 _DAYS = (datetime.date(2100, 1, 1) - _FIRST_DAY).days
@@ -92,6 +99,13 @@ def _phone(found: Column, key: str) -> Column:
     return F.when(F.length(digits).between(7, 14), F.concat(code, _refilled(number, permuted_digits(digits, key, "phone"))))
 
 
+def _national(found: Column, key: str) -> Column:
+    """Keeps the first digit, which is the leading zero where there is one."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    first, rest = F.substring(digits, 1, 1), F.substring(digits, F.lit(2), F.length(digits) - 1)
+    return F.when(F.length(digits).between(8, 14), _refilled(found, F.concat(first, permuted_digits(rest, key, "national"))))
+
+
 def _address(found: Column, key: str) -> Column:
     octets = F.transform(F.split(found, r"\."), lambda x: x.cast("long"))
     value = F.aggregate(octets, F.lit(0).cast("long"), lambda total, x: total * 256 + x)
@@ -102,13 +116,31 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
+    """Keeps the order of day, month and year. The day comes before the month unless only the reverse is a date."""
     side = F.lit(_SIDE).cast("long")
-    days = F.datediff(F.try_to_date(found, "yyyy-MM-dd"), F.lit(_FIRST_DAY)).cast("long")
+    a, b, c = (F.get(F.split(found, "[./-]"), F.lit(i)) for i in range(3))
+    year_first = F.length(a) == 4
+    month_first = ~year_first & (b.try_cast("int") > 12)
+    year, month = F.when(year_first, a).otherwise(c), F.when(month_first, a).otherwise(b)
+    day_of_month = F.when(year_first, c).when(month_first, b).otherwise(a)
+    told = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day_of_month, 2, "0"))
+    days = F.datediff(F.try_to_date(told, "yyyy-MM-dd"), F.lit(_FIRST_DAY)).cast("long")
+    date_of = lambda day: F.date_add(F.lit(_FIRST_DAY), day.cast("int"))
+    # A date that starts with the month has to be told by its day again, or it could equal another date's pseudonym.
+    fits = lambda day: (day < _DAYS) & (~month_first | (F.dayofmonth(date_of(day)) > 12))
     # Of the numbers that the permutation covers, a few are no days. A day that lands on one of them is moved on;
     # as there are no more of them than that, it ends on a day.
     moved = F.aggregate(F.sequence(F.lit(0), F.lit(_SIDE * _SIDE - _DAYS)), permuted(days, side, side, key, "date"),
-                        lambda day, _: F.when(day < _DAYS, day).otherwise(permuted(day, side, side, key, "date")))
-    return F.date_format(F.date_add(F.lit(_FIRST_DAY), moved.cast("int")), "yyyy-MM-dd")
+                        lambda day, _: F.when(fits(day), day).otherwise(permuted(day, side, side, key, "date")))
+
+    def written(date: Column) -> Column:
+        mark = F.regexp_extract(found, "[./-]", 0)
+        d, m = (F.when(F.length(found) == 10, F.date_format(date, x + x)).otherwise(F.date_format(date, x)) for x in "dM")
+        short = F.concat(F.when(month_first, m).otherwise(d), mark, F.when(month_first, d).otherwise(m), mark, F.date_format(date, "yyyy"))
+        return F.when(year_first, F.date_format(date, "yyyy-MM-dd")).otherwise(short)
+
+    # The date is worked out once, in an array of one element, and then used several times.
+    return F.when(days.isNotNull(), F.transform(F.array(date_of(moved)), written)[0])
 
 
 def _email(found: Column, key: str) -> Column:
@@ -123,7 +155,8 @@ def _secret(found: Column, key: str) -> Column:
 
 KINDS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
     "email": (_EMAIL, _email), "secret": (_SECRET, _secret), "address": (_ADDRESS, _address),
-    "date": (_DATE, _date), "phone": (_PHONE, _phone), "card": (_CARD, _card)}
+    "date": (_DATE, _date), "phone": (_PHONE, _phone), "card": (_CARD, _card),
+    "national": (_NATIONAL, _national)}
 
 
 def pseudonym(found: Column, key: str) -> Column:

@@ -154,6 +154,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sum(sum(divmod(d * (2 - i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_pseudonyms_of_european_and_american_forms(spark):
+    # Dates and numbers are made up for this test.
+    found = ["31.12.1984", "12/31/1984", "31/12/1984", "1.2.1984", "(017) 555-7713", "+33 6 12 34 56 78", "06 12 34 56 78", "0171 1234567",
+             "212-555-0123", "612 34 56 78", "3782 822463 10005", "1984-12-31"]
+    left = ["31.02.1984", "3782 822463 10006", "13/13/1984", "version 1.2.3", "1,234,567.89"]
+    rows = pseudonyms.pseudonymise(documents(spark, [f"so {x}, yes" for x in found + left]), "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1] * len(found) + [0] * len(left)
+    new = [r.text[3:-5] for r in rows]
+    assert new[len(found):] == left and all(a != b for a, b in zip(new, found))
+    shape = lambda x: "".join("0" if c.isdigit() else c for c in x)
+    assert [shape(x) for x in new[:3] + new[4:12]] == [shape(x) for x in found[:3] + found[4:]]
+    day, month, year = new[0].split(".")
+    assert new[2] == f"{day}/{month}/{year}" and new[11] == f"{year}-{month}-{day}" and int(new[1].split("/")[1]) > 12
+
+
 def test_permutation_is_one_to_one(spark):
     side = F.lit(30).cast("long")
     new = spark.range(900).select(pseudonyms.permuted(F.col("id"), side, side, "key", "test").alias("x"))
