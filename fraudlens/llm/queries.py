@@ -64,10 +64,10 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_offsets_of(_table(spark, data_dir, "documents"))
 
 
-def token_offsets_of(documents: DataFrame) -> DataFrame:
-    """``token_offsets`` of any documents."""
+def token_offsets_of(documents: DataFrame, order: str = "doc_id") -> DataFrame:
+    """``token_offsets`` of any documents, written in order of the column ``order``."""
     folder = job_dir(documents.sparkSession, "tokens")
-    token_files.write_token_files(documents, tokenizer_path(), folder)
+    token_files.write_token_files(documents, tokenizer_path(), folder, order)
     read = token_files.read_token_files(documents.sparkSession, folder)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

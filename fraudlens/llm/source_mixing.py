@@ -149,5 +149,6 @@ def mixing_plan(documents: DataFrame, weights: dict[str | None, float] | None =
 
 
 def mix_documents(documents: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The documents with all their columns, each as often as the mix uses it."""
-    return _mixed(documents, weights).select("d.*")
+    """The documents with all their columns, each as often as the mix uses it, sorted by ``slot``, a further column
+    that tells the order in which training reads them."""
+    return _mixed(documents, weights).select("d.*", "slot").repartitionByRange("slot").sortWithinPartitions("slot", "doc_id")

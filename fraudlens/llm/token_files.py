@@ -1,4 +1,4 @@
-"""Token files: documents as token ids in a compact binary form, in order of their ids.
+"""Token files: documents as token ids in a compact binary form, in order of their ids or of a given column.
 
 Texts are encoded with a given tokenizer. Ids are then replaced by their rank in the corpus, most frequent
 first, so that most ranks fit into one byte. A rank takes one to four bytes; how many is told by two bits,
@@ -161,12 +161,12 @@ def _bytes(column: pa.Array) -> np.ndarray:
     return texts_of(column.cast(pa.binary()).view(pa.string())).data
 
 
-def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) -> None:
+def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, order: str = "doc_id") -> None:
     """Encodes the whole text of every document and writes the token files to ``folder``, a new folder on
     shared storage.
 
-    A null text counts as empty and leaves only the end id. Documents without an id come first; documents with
-    the same id stand next to each other, in order of their tokens.
+    Documents are sorted by the column ``order``, nulls first, and where it is equal by their ids and tokens. A null
+    text counts as empty and leaves only the end id.
     """
     spark, model = documents.sparkSession, Path(tokenizer_path).read_text()
     vocabulary = Tokenizer.from_str(model).get_vocab_size()
@@ -180,7 +180,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
 
     kind = "<u4" if vocabulary > 1 << 16 else "<u2"
     encoded_path = job_dir(spark, "token-ids")
-    (documents.select("doc_id", F.arrow_udf(ids_of, BinaryType())("text").alias("ids"))
+    (documents.select(F.col(order).alias("order"), "doc_id", F.arrow_udf(ids_of, BinaryType())("text").alias("ids"))
      .write.option("compression", "zstd").parquet(encoded_path))
     encoded = spark.read.parquet(encoded_path)
 
@@ -204,7 +204,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
 
     both = StructType([StructField("control", BinaryType()), StructField("data", BinaryType())])
     width = np.dtype(kind).itemsize
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    (encoded.repartitionByRange("order").sortWithinPartitions("order", "doc_id", "ids")
      .select(F.monotonically_increasing_id().alias("position"), "doc_id", (F.octet_length("ids") / width).cast("long").alias("n_tokens"),
              F.arrow_udf(packed, both)("ids").alias("x"))
      .select("position", "doc_id", "n_tokens", "x.*").write.option("compression", "zstd").parquet(f"{folder}/documents"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fraudlens.llm import (line_dedup, pseudonyms, quality_classifier, quality_rules, source_mixing, token_files,
                            url_filters, warc_archive)
 
@@ -127,6 +128,16 @@ def test_token_files_equal_the_tokenizer(spark, tmp_path):
         start += len(ids)
 
 
+def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", "a" if i < 300 else "b") for i in range(400)], "doc_id long, text string, source string")
+    corpus_pipeline.mixed_documents(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    order = [r.doc_id for r in mixed.orderBy("slot", "doc_id").collect()]
+    found = corpus_pipeline.token_offsets(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in found] == order
+    assert 10 < sum(i >= 300 for i in order[:100]) < 50
+
+
 def test_packed_ranks_of_all_lengths_come_back():
     ranks, counts = np.array([0, 255, 256, 65535, 65536, 1 << 24, 2**32 - 1, 7]), np.array([3, 0, 1, 4])
     control, data = (np.frombuffer(b"".join(x), np.uint8) for x in token_files.pack(ranks, counts))
