@@ -9,14 +9,17 @@
 - ``minhash_pairs``: banded MinHash (b bands of r rows) proposes candidates without the frequency pass;
   each candidate is verified on its shingle sets, so reported similarities are exact and only recall
   is approximate.
-- ``connected_components``: alternating large-star and small-star rounds (Kiveris et al., SoCC 2014),
-  checkpointed every round, until no edge changes.
+- ``connected_components``: stars per task, then alternating large-star and small-star rounds (Kiveris et al.,
+  SoCC 2014), checkpointed every round, until no edge changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ from fraudlens.functions.text import regex_tokenize, word_shingles
 from fraudlens.operators.ranking import top_k_per_group
 from fraudlens.session import cut_lineage
 
+#: Edges that one task connects at once; they and their nodes take about 100 MB.
+EDGES_PER_TASK = 1 << 20
+
 
 # ---- exact duplicates --------------------------------------------------------------------------------
 
@@ -109,36 +115,64 @@ def minhash_pairs(docs: DataFrame, threshold: float = 0.7, bands: int = 15, rows
 
 # ---- connected components ----------------------------------------------------------------------------
 
+def _smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes of the edges ``a[i]``-``b[i]``, and the smallest node that edges lead to from each."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = at[: len(a)], at[len(a) :]
+    root = np.arange(len(nodes))
+    while True:
+        lower, new = np.minimum(root[left], root[right]), root.copy()
+        np.minimum.at(new, root[left], lower)
+        np.minimum.at(new, root[right], lower)
+        new = new[new]
+        if np.array_equal(new, root):
+            return nodes, nodes[root]
+        root = new
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the edges of a task by stars that connect the same nodes."""
+    edges = np.concatenate([np.zeros((2, 0), np.int64), *(np.stack([b["u"], b["v"]]) for b in batches)], axis=1)
+    nodes, roots = _smallest_reachable(*edges)
+    away = nodes != roots
+    yield pa.RecordBatch.from_arrays([pa.array(roots[away]), pa.array(nodes[away])], ["u", "v"])
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, cluster_id)``: the smallest node id of each node's component. ``edges`` has columns a, b."""
-    e = (edges.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
-         .where(F.col("u") != F.col("v")).distinct())
-    e = cut_lineage(e)
+    """``(id, cluster_id)``: the smallest node id of each node's component. ``edges`` has columns a, b.
+
+    Each task first replaces its share of the edges by stars. A graph of up to ``EDGES_PER_TASK`` edges is solved
+    then; a larger one goes on in rounds over all tasks."""
+    e = cut_lineage(edges.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).where(F.col("u") != F.col("v")))
+    shares = 1 + e.count() // EDGES_PER_TASK
+    e = cut_lineage(e.coalesce(shares).mapInArrow(_as_stars, "u long, v long"))
+    # Every component is a star around its smallest node in the end.
+    roots = (e if shares == 1 else _star_rounds(e, max_rounds)).select(F.col("v").alias("id"), F.col("u").alias("cluster_id"))
+    return (nodes.select("id").join(roots, "id", "left")
+            .select("id", F.coalesce("cluster_id", "id").alias("cluster_id")))
+
+
+def _star_rounds(e: DataFrame, max_rounds: int) -> DataFrame:
     for _ in range(max_rounds):
-        # Large star: every node links its strictly larger neighbours to its smallest neighbour-or-self.
+        # Large star: every node links its strictly larger neighbours to its smallest neighbour-or-self. The minima
+        # are written out, so that Spark splits a node with very many neighbours in the join.
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        m = cut_lineage(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
         large = (both.join(m, "u").where(F.col("v") > F.col("u"))
                  .select(F.col("v").alias("x"), F.col("m").alias("y")))
-        e1 = large.select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")).distinct()
+        e1 = cut_lineage(large.select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")).distinct())
         # Small star: every node links itself and its smaller neighbours to the smallest of them.
         down = e1.select(F.col("v").alias("node"), F.col("u").alias("nb"))
-        m2 = down.groupBy("node").agg(F.min("nb").alias("m"))
+        m2 = cut_lineage(down.groupBy("node").agg(F.min("nb").alias("m")))
         small = (down.join(m2, "node").select(F.col("nb").alias("x"), "m")
                  .unionByName(m2.select(F.col("node").alias("x"), "m")))
         e2 = (small.where(F.col("x") != F.col("m"))
               .select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")).distinct())
         e2 = cut_lineage(e2)
-        changed = e2.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(e2, ["u", "v"], "left_anti").limit(1).count()
+        if e2.join(e, ["u", "v"], "left_anti").isEmpty() and e.join(e2, ["u", "v"], "left_anti").isEmpty():
+            return e2
         e = e2
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # After convergence every component is a star around its smallest node.
-    roots = e.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("cluster_id"))
-    return (nodes.select("id").join(roots, "id", "left")
-            .select("id", F.coalesce("cluster_id", "id").alias("cluster_id")))
+    raise RuntimeError("connected components did not converge")
 
 
 def with_sizes(clusters: DataFrame) -> DataFrame:

@@ -81,10 +81,12 @@ def test_minhash_pairs_meet_error_bounds(spark):
     assert sum(k in got for k in high) >= 0.9 * len(high)
 
 
-def test_connected_components_equal_union_find(spark):
+@pytest.mark.parametrize("edges_per_task", [1 << 20, 16])
+def test_connected_components_equal_union_find(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(similarity, "EDGES_PER_TASK", edges_per_task)
     rnd = random.Random(3)
     nodes = list(range(1, 200))
-    edges = [(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(120)] + [(5, 5)]
+    edges = [(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(120)] + [(5, 5)] + [(150, n) for n in range(100, 140)]
     parent = {n: n for n in nodes}
 
     def find(x):
