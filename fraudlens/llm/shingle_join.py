@@ -11,12 +11,13 @@ bound leaves are intersected as sorted arrays.
 
 Equal sets count as one. At first each set is compared in one of its tiles only. Tiles in which all sets are
 linked by then, which is what groups of near copies come to, are done. In the others, bit counts tell which
-sets may link, and those are grouped, so that each is sent and compared once and not in every tile it shares.
+clusters of sets may link, and those are grouped, so that each set is sent and compared once and not in every tile
+it shares.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,11 +31,13 @@ from fraudlens.llm.text_arrays import (VISIBLE, mixed, slices, texts_of, window_
 from fraudlens.operators.similarity import connected_components
 from fraudlens.session import cut_lineage
 
-LEAST_BITS = 512
+LEAST_BITS = 2048
 #: Text whose tiles are sorted together in one task.
 _BUCKET_CHARS = 16 << 20
-#: Sets of a tile that are compared at once; a larger tile is compared block by block.
+#: Sets in a block of the first comparison.
 _BLOCK = 256
+#: Bitmaps, or bitmaps and shingles, of a tile that are compared in one block; a larger tile is cut.
+_BLOCK_BYTES = 16 << 20
 #: Sets with their shingles that one task compares, about.
 _PER_TASK = 2000
 _SHORT = np.random.default_rng(1).integers(1, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -194,10 +197,8 @@ def _bitmap(values: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def _contents(documents: DataFrame, signatures: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Shingles and bitmaps of the wanted sets, each from the document with the smallest id that has it."""
-    holders = cut_lineage(signatures.join(wanted, "set").groupBy("set").agg(F.min("doc_id").alias("holder")))
-
+def _contents(documents: DataFrame, holders: DataFrame, width: int) -> DataFrame:
+    """Shingles and bitmaps of sets, each from the document that ``holders`` names for it."""
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"]):
@@ -206,11 +207,12 @@ def _contents(documents: DataFrame, signatures: DataFrame, wanted: DataFrame, wi
                 right = np.flatnonzero(found.sets.view(np.int64) == batch["set"][a:b].to_numpy())
                 values = [found.values[found.first[i] : found.first[i + 1]] for i in right]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.sets[right].view(np.int64)), pa.array([v.tobytes() for v in values], pa.binary()),
-                     pa.array([_bitmap(v) for v in values], pa.binary())], ["set", "shingles", "bits"])
+                    [pa.array(found.sets[right].view(np.int64)), pa.array(found.sizes[right], pa.int64()),
+                     pa.array([v.tobytes() for v in values], pa.binary()), pa.array([_bitmap(v) for v in values], pa.binary())],
+                    ["set", "n", "shingles", "bits"])
 
     texts = documents.select("doc_id", "text").join(holders, F.col("doc_id") == F.col("holder")).select("set", "text")
-    return texts.mapInArrow(contents, "set long, shingles binary, bits binary")
+    return texts.mapInArrow(contents, "set long, n long, shingles binary, bits binary")
 
 
 def _may_link(bits: np.ndarray, other: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -224,10 +226,6 @@ def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * overlap >= percent * (len(a) + len(b) - overlap)
 
 
-def _sets_of(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
-
-
 def _bits_of(column: pa.Array) -> np.ndarray:
     """Bitmaps in rows of one length: longer ones are folded, so that a bit stands for more shingles."""
     maps = [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
@@ -235,62 +233,45 @@ def _bits_of(column: pa.Array) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(x.reshape(-1, width)) if len(x) > width else x for x in maps])
 
 
-def _compare_block(cluster: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between sets of different clusters, enough of them to connect all clusters that have any."""
-    cluster, links = cluster.copy(), []
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    for i in range(1, len(sets)):
-        apart = np.flatnonzero(cluster[:i] != cluster[i])
-        for j in apart[_may_link(bits[i], bits[apart], sizes[i], sizes[apart], percent)]:
-            if cluster[i] != cluster[j] and _linked(sets[i], sets[j], percent):
-                links.append((i, int(j)))
-                cluster[cluster == cluster[j]] = cluster[i]
+def _clusters_that_link(block: pa.Table, group: np.ndarray, percent: int, exactly: bool) -> list[tuple[int, int]]:
+    """Pairs of clusters, by their numbers in ``group``, that have linked sets in this block, or that may have some
+    as far as bit counts tell. ``group`` says which clusters are joined already; it takes up the new links, and
+    sets of joined clusters are not compared."""
+    cluster = block["number"].to_numpy()
+    # The largest cluster comes first: only sets outside it need a look at those before them.
+    names, counts = np.unique(cluster, return_counts=True)
+    order = np.argsort(-counts[np.searchsorted(names, cluster)], kind="stable")
+    cluster, bits, sizes = cluster[order], _bits_of(block["bits"])[order], block["n"].to_numpy()[order]
+    sets = [np.frombuffer(x, np.uint64) for x in block["shingles"].take(order).to_pylist()] if exactly else []
+    links = []
+    for i in range(int(counts.max()) if len(cluster) else 0, len(cluster)):
+        apart = np.flatnonzero(group[cluster[:i]] != group[cluster[i]])
+        for j in apart[_may_link(bits[i], bits[apart], sizes[i], sizes[apart], percent)].tolist():
+            joined, own = group[cluster[j]], group[cluster[i]]
+            if joined != own and (not exactly or _linked(sets[i], sets[j], percent)):
+                links.append((int(cluster[i]), int(cluster[j])))
+                group[group == joined] = own
     return links
 
 
-def _by_block(members: DataFrame, contents: DataFrame, result: str, found_in: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Applies ``found_in`` to each block of ``members`` (``block``, ``set``, ``cluster``), with the columns of
-    ``contents``. Small blocks share a task."""
+def _links(members: DataFrame, contents: DataFrame, percent: int, exactly: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` of clusters with linked sets (or, if not ``exactly``, with sets that may link) in a block of
+    ``members`` (``block``, ``set``, ``cluster``). Of all such pairs it gives only so many that they connect the
+    same clusters. Small blocks share a task."""
     buckets = 1 + members.count() // _PER_TASK
 
     def of_bucket(table: pa.Table) -> pa.Table:
-        table = table.drop(["bucket"]).combine_chunks().sort_by([("block", "ascending"), ("set", "ascending")])
-        bounds = _runs(table["block"].to_numpy()).tolist()
-        return pa.concat_tables([found_in(table.slice(x, y - x)) for x, y in zip(bounds[:-1], bounds[1:])])
-
-    return (members.join(contents, "set").withColumn("bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
-            .groupBy("bucket").applyInArrow(of_bucket, result))
-
-
-def _compared(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Links between the sets of each block."""
-    def links(block: pa.Table) -> pa.Table:
-        found = _compare_block(block["cluster"].to_numpy(), _bits_of(block["bits"]), _sets_of(block["shingles"]), percent)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        names = block["set"].to_numpy()
-        return pa.table({"a": names[a], "b": names[b]})
-
-    return _by_block(members, contents, "a long, b long", links)
-
-
-def _hopeful(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different clusters in a block that may link, as far as bit counts tell. Of all such pairs
-    it gives only so many that they connect the same sets, which is fewer pairs than the block has sets."""
-    def hopeful(block: pa.Table) -> pa.Table:
-        cluster, bits, n = block["cluster"].to_numpy(), _bits_of(block["bits"]), block["n"].to_numpy()
-        group, pairs = np.arange(len(n)), []
-        for i in range(1, len(n)):
-            apart = np.flatnonzero(cluster[:i] != cluster[i])
-            partners = apart[_may_link(bits[i], bits[apart], n[i], n[apart], percent)]
-            joined, at = np.unique(group[partners], return_index=True)
-            pairs += [(i, j) for j in partners[at].tolist()]
-            group[np.isin(group, joined)] = i
-        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-        names = block["set"].to_numpy()
+        names, numbers = np.unique(table["cluster"].to_numpy(), return_inverse=True)
+        table = table.append_column("number", pa.array(numbers)).sort_by([("block", "ascending"), ("set", "ascending")])
+        bounds, group = _runs(table["block"].to_numpy()).tolist(), np.arange(len(names))
+        links = [pair for x, y in zip(bounds[:-1], bounds[1:])
+                 for pair in _clusters_that_link(table.slice(x, y - x), group, percent, exactly)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": names[a], "b": names[b]})
 
-    sizes = contents.select("set", "bits", F.floor(F.octet_length("shingles") / 8).alias("n"))
-    return _by_block(members, sizes, "a long, b long", hopeful).distinct()
+    sent = contents.select("set", "n", "bits", *["shingles"] * exactly)
+    return (members.join(sent, "set").withColumn("bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)))
+            .groupBy("bucket").applyInArrow(of_bucket, "a long, b long"))
 
 
 def _first_blocks(members: DataFrame) -> DataFrame:
@@ -308,12 +289,14 @@ def _first_blocks(members: DataFrame) -> DataFrame:
     return placed.union(hosts).distinct().select(F.xxhash64("mate", "i").alias("block"), "set", F.col("set").alias("cluster"))
 
 
-def _remaining_blocks(members: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The tiles whose sets are not all in one cluster. A large tile is cut, and each two of its parts make a
-    block, so that all its sets still meet."""
+def _remaining_blocks(members: DataFrame, clusters: DataFrame, bytes_a_shingle: int) -> DataFrame:
+    """The tiles whose sets are not all in one cluster, each as one block. Only where the sets of a tile come to more
+    than a task should hold is the tile cut, and each two of its parts make a block, so that all its sets still meet.
+    """
     grouped = members.join(clusters, "set")
-    tiles = grouped.groupBy("tile").agg(F.count("*").alias("n"), F.min("cluster").alias("x"), F.max("cluster").alias("y"))
-    tiles = cut_lineage(tiles.filter("x < y").select("tile", F.ceil(F.col("n") / _BLOCK).alias("parts")))
+    tiles = grouped.groupBy("tile").agg(F.sum(F.col("n") * bytes_a_shingle + LEAST_BITS // 8).alias("size"),
+                                        F.min("cluster").alias("x"), F.max("cluster").alias("y"))
+    tiles = cut_lineage(tiles.filter("x < y").select("tile", F.ceil(F.col("size") / _BLOCK_BYTES).alias("parts")))
     part = F.pmod(F.xxhash64("set"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     paired = grouped.join(tiles, "tile").select("tile", "set", "cluster", part.alias("part"), other.alias("other"))
@@ -343,25 +326,27 @@ def link_documents(documents: DataFrame, width: int, percent: int) -> DataFrame:
     signatures = every.filter("n > 0 and doc_id is not null")
     usable = documents.filter(F.col("doc_id").isNotNull())
 
+    firsts = cut_lineage(signatures.groupBy("set").agg(F.min("doc_id").alias("holder")))
     members = cut_lineage(_tiles(usable, width, percent))
     sets = cut_lineage(members.select("set").distinct())
-    contents = cut_lineage(_contents(usable, signatures, sets, width))
-    links = cut_lineage(_compared(cut_lineage(_first_blocks(members)), contents, percent))
+    contents = cut_lineage(_contents(usable, cut_lineage(firsts.join(sets, "set")), width))
+    links = cut_lineage(_links(cut_lineage(_first_blocks(members)), contents, percent, exactly=True))
     clusters = _clusters(sets, links)
-    hopeful = cut_lineage(_hopeful(cut_lineage(_remaining_blocks(members, clusters)), contents, percent))
-    # Sets that may link are in one group, in which each is compared once, however many tiles they share.
+
+    sized = cut_lineage(clusters.join(contents.select("set", "n"), "set"))
+    hopeful = cut_lineage(_links(cut_lineage(_remaining_blocks(members, sized, 1)), contents, percent, exactly=False))
+    # Clusters that may link are in one group, in which each set is compared once, however many tiles it has.
     groups = _clusters(hopeful.select(F.explode(F.array("a", "b")).alias("set")).distinct(), hopeful)
-    remaining = cut_lineage(_remaining_blocks(groups.withColumnRenamed("cluster", "tile"), clusters))
-    more = cut_lineage(_compared(remaining, contents, percent))
+    grouped = sized.join(groups.toDF("cluster", "tile"), "cluster").select("tile", "set")
+    remaining = cut_lineage(_remaining_blocks(grouped, sized, 9))
+    more = cut_lineage(_links(remaining, contents, percent, exactly=True))
     if not more.isEmpty():
         clusters = _clusters(sets, links.union(more))
 
-    named = signatures.join(clusters, "set", "left").select("doc_id", "set", F.coalesce("cluster", "set").alias("cluster"))
-    smallest = cut_lineage(named.groupBy("cluster").agg(F.min("doc_id").alias("component_id")))
-    of_sets = clusters.join(smallest, "cluster").select("set", "component_id")
-    alone = smallest.join(clusters, smallest.cluster == clusters.set, "left_anti").select(F.col("cluster").alias("set"), "component_id")
-    components = cut_lineage(of_sets.union(alone))
-    joined = every.join(components.withColumn("linked", F.lit(True)), "set", "left")
+    named = cut_lineage(firsts.join(clusters, "set", "left").select("set", "holder", F.coalesce("cluster", "set").alias("cluster")))
+    smallest = cut_lineage(named.groupBy("cluster").agg(F.min("holder").alias("component_id")))
+    components = cut_lineage(named.join(smallest, "cluster").select("set", "component_id"))
+    joined = every.join(components, "set", "left")
     return joined.select("doc_id", F.col("n").alias("n_shingles"),
                          F.when(F.col("doc_id").isNotNull() & (F.col("n") > 0), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 

@@ -42,9 +42,10 @@ def edited_copies(rng, bases, copies):
     return rows + [(5000, None), (5001, ""), (5002, " \n\t"), (5003, "É é ß"), (5004, "É é ß")]
 
 
-@pytest.mark.parametrize("width,percent,block", [(4, 85, 256), (2, 80, 8)])
-def test_groups_equal_all_pairs(spark, monkeypatch, width, percent, block):
+@pytest.mark.parametrize("width,percent,block,size", [(4, 85, 256, 16 << 20), (2, 80, 8, 4000)])
+def test_groups_equal_all_pairs(spark, monkeypatch, width, percent, block, size):
     monkeypatch.setattr(shingle_join, "_BLOCK", block)  # small blocks, so that groups are split
+    monkeypatch.setattr(shingle_join, "_BLOCK_BYTES", size)
     rows = edited_copies(random.Random(width), 25, 14)
     found = shingle_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), width, percent)
     assert sorted(map(tuple, found.collect())) == expected(rows, width, percent)
