@@ -203,8 +203,8 @@ def judge(documents: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns.
 
-    The texts are measured once for the fit and once for the filter, which is cheaper than to shuffle them for
-    a join with the verdicts.
+    Each text is measured once: the rows are written out with their measures, which the fit and the filter read.
     """
-    m = measures("text")
-    return documents.filter(~base_failed(m) & (good_probability(m, fit(documents, m)) >= 0.5))
+    measured = cut_lineage(documents.select(F.struct("*").alias("row"), measures("text").alias("m")))
+    m = F.col("m")
+    return measured.filter(~base_failed(m) & (good_probability(m, fit(measured, m)) >= 0.5)).select("row.*")
