@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm import (line_dedup, phrase_index, pseudonyms, quality_classifier, quality_rules, shingle_join,
-                           source_mixing, token_files, url_filters, warc_archive)
+                           source_mixing, token_files, url_filters, warc_archive, whitening)
 from fraudlens.session import job_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -91,3 +91,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page's address again, by rules first and by its template's quality else."""
     pages = _table(spark, data_dir, "pages")
     return url_filters.judge_urls(pages, url_filters.labels_by_document(pages, _table(spark, data_dir, "labels")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each embedding."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
