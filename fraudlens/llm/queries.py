@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import (line_dedup, phrase_index, pseudonyms, quality_classifier, quality_rules, shingle_join,
-                           source_mixing, token_files, url_filters, warc_archive, whitening)
+from fraudlens.llm import (impact_search, line_dedup, phrase_index, pseudonyms, quality_classifier, quality_rules,
+                           repeated_passages, shingle_join, source_mixing, token_files, url_filters, warc_archive, whitening)
 from fraudlens.session import job_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -96,3 +96,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first four whitened components of each embedding."""
     return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes as it stands in an earlier one already, and a checksum of the rest."""
+    cleaned = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best, by its terms."""
+    index = impact_search.build_index(_table(spark, data_dir, "documents"), job_dir(spark, "impact-index"))
+    return impact_search.best_documents(index, _table(spark, data_dir, "benchmark"))
