@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+_REMOVE_SHUFFLE_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,6 +38,16 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder, so iterative jobs keep short plans and
-    survive the loss of executors (a reliable checkpoint, never an executor-local one)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    survive the loss of executors (a reliable checkpoint, never an executor-local one).
+
+    The shuffle files of the finished query are removed at once. Spark would keep them until its driver collects
+    garbage, which may come after the disks are full. Versions without this setting ignore it."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(_REMOVE_SHUFFLE_CONF, "false")
+    spark.conf.set(_REMOVE_SHUFFLE_CONF, "true")
+    try:
+        # The setting counts for DataFrames made after it.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLE_CONF, before)
