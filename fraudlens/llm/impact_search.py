@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fraudlens.llm.text_arrays import ALPHANUMERIC, slices, texts_of, word_hashes, words_of
 from fraudlens.session import cut_lineage
 
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
 #: Terms of queries that are searched for at once. Each pass over the index takes as many.
 QUERY_TERMS = 1 << 20
 #: Positions read first in each list; each next round reads up to twice as deep.

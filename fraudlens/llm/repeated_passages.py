@@ -19,6 +19,7 @@ smallest id, so a group gets at most one copy from each slice.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,16 @@ SLICE_BYTES = 16 << 20
 GROUP_CHARS = 8 << 20
 #: Pieces of text under one phrase from which on its suffixes get longer prefixes.
 COMMON = 100_000
+#: Words that are sent as numbers of 16 bits.
+SHORT_CODES = 1 << 16
 SPANS = "key long, first int, last int"
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
     """Where runs of equal rows start in sorted or grouped ``keys``, and the end of the last one."""
     new = np.ones(len(keys[0]), bool)
-    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    if len(new):
+        new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
     return np.append(np.flatnonzero(new), len(new))
 
 
@@ -78,6 +82,13 @@ class Pieces:
         return mixed(mixed(placed) + plain + self.size.astype(np.uint64))
 
 
+def _by_group(hashes: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts hashes of one group side by side, and where groups start in it."""
+    group = mixed(hashes) % np.uint64(groups)
+    order = np.argsort(group, kind="stable")
+    return order, _runs(group[order])
+
+
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its size, back to back."""
     ends = np.cumsum(sizes)
@@ -119,24 +130,55 @@ def _spans(keys: np.ndarray, starts: np.ndarray, owner: np.ndarray, place: np.nd
                      "last": pa.array(starts[owners] + place[last] + window - 1, pa.int32())})
 
 
-def _common_phrases(texts: DataFrame, window: int, groups: int) -> np.ndarray:
-    """Phrases that more than ``COMMON`` pieces are filed under; there are fewer of them than pieces by that factor."""
-    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class Frequent:
+    """Hashes of ``phrases`` that more than ``COMMON`` pieces are filed under, and of up to ``SHORT_CODES`` frequent
+    ``words``, both sorted. There are fewer such phrases than pieces by that factor."""
+
+    phrases: np.ndarray
+    words: np.ndarray
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        """A number of 32 bits for each word hash: small for frequent words, so that their upper half, sent by itself,
+        takes next to no room, and part of the hash for all others."""
+        at = np.searchsorted(self.words, words)
+        known = np.append(self.words, np.uint64(0))[at] == words
+        hashed = words & np.uint64(0xFFFFFFFF)
+        hashed += (hashed < SHORT_CODES).astype(np.uint64) * np.uint64(SHORT_CODES)
+        return np.where(known & (at < len(self.words)), at.astype(np.uint64), hashed).astype(np.uint32)
+
+
+def _frequent(texts: DataFrame, window: int, groups: int) -> Frequent:
+    """Counts phrases and words in all texts. Which words get short codes has no bearing on the result, so words that are
+    rare in a slice are not counted there."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], SLICE_BYTES):
                 pieces = Pieces(batch["text"][a:b], window, np.zeros(0, np.uint64))
-                prefix = np.sort(pieces.prefix[np.unique(pieces.hashes(), return_index=True)[1]])
-                group = np.searchsorted(prefix, np.linspace(0, 2.0**64, groups + 1)[1:-1].astype(np.uint64))
-                parts = [(i, p.tobytes()) for i, p in enumerate(np.split(prefix, group)) if len(p)]
-                yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int64()), pa.array([p[1] for p in parts], pa.binary())],
-                                                 ["bucket", "prefixes"])
-
-    def counted(table: pa.Table) -> pa.Table:
-        prefix, count = np.unique(np.concatenate([np.frombuffer(p.as_py(), np.uint64) for p in table["prefixes"]]), return_counts=True)
-        return pa.table({"prefix": prefix[count > COMMON].view(np.int64)})
-
-    rows = texts.select("text").mapInArrow(filed, "bucket long, prefixes binary").groupBy("bucket").applyInArrow(counted, "prefix long")
-    return np.array([row.prefix for row in rows.collect()], np.int64).view(np.uint64)
+                phrases = np.unique(pieces.prefix[np.unique(pieces.hashes(), return_index=True)[1]], return_counts=True)
+                words, times = np.unique(pieces.words, return_counts=True)
+                often = times * SHORT_CODES > len(pieces.words)
+                for word, (values, times) in enumerate((phrases, (words[often], times[often]))):
+                    order, bounds = _by_group(values, groups)
+                    parts = [order[x:y] for x, y in zip(bounds[:-1], bounds[1:])]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(mixed(values[p[:1]])[0] % np.uint64(groups)) * 2 + word for p in parts], pa.int64()),
+                         pa.array([values[p].tobytes() for p in parts], pa.binary()), pa.array([times[p].tobytes() for p in parts], pa.binary())],
+                        ["bucket", "hashes", "times"])
+
+    def summed(table: pa.Table) -> pa.Table:
+        hashes, times = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
+                         for name, kind in (("hashes", np.uint64), ("times", np.int64)))
+        values, at = np.unique(hashes, return_inverse=True)
+        total = np.bincount(at, times, len(values)).astype(np.int64)
+        word = table["bucket"][0].as_py() % 2 == 1
+        kept = word | (total > COMMON)
+        return pa.table({"word": np.full(kept.sum(), word), "hash": values[kept].view(np.int64), "n": total[kept]})
+
+    found = cut_lineage(texts.select("text").mapInArrow(counts, "bucket long, hashes binary, times binary")
+                        .groupBy("bucket").applyInArrow(summed, "word boolean, hash long, n long"))
+    chosen = found.filter("not word"), found.filter("word").orderBy(F.desc("n")).limit(SHORT_CODES)
+    return Frequent(*(np.sort(np.array([row.hash for row in rows.select("hash").collect()], np.int64).view(np.uint64)) for rows in chosen))
 
 
 def later_copies(texts: DataFrame, window: int) -> DataFrame:
@@ -144,20 +186,20 @@ def later_copies(texts: DataFrame, window: int) -> DataFrame:
     starts in a document with a smaller id, as rows of ``key``, ``first`` and ``last`` word. Rows may overlap."""
     chars = texts.agg(F.sum(F.length("text")).alias("n")).first().n or 0
     groups = 1 + chars // GROUP_CHARS
-    common = _common_phrases(texts, window, 1 + groups // 8)
+    frequent = _frequent(texts, window, 1 + groups // 8)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"], SLICE_BYTES):
-                yield from _filed(batch.slice(a, b - a), window, common, groups)
+                yield from _filed(batch.slice(a, b - a), window, frequent, groups)
 
     def subtree(table: pa.Table) -> pa.Table:
-        words, sizes, starts, ids, keys = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
+        low, high, sizes, starts, ids, keys = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
                                            for name, kind in _PACKED.items())
         settled = sizes < 0
         done = pa.table({"key": keys[settled], "first": starts[settled], "last": starts[settled] - sizes[settled] - 1})
         sizes, starts, ids, keys = sizes[~settled].astype(np.int64), starts[~settled], ids[~settled], keys[~settled]
-        return pa.concat_tables([_spans(keys, starts, *repeats(words, sizes, ids, window), window), done.cast(pa.schema(
+        return pa.concat_tables([_spans(keys, starts, *repeats(high.astype(np.uint32) << 16 | low, sizes, ids, window), window), done.cast(pa.schema(
             [("key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))])
 
     packed = texts.mapInArrow(split, "bucket long, " + ", ".join(f"{name} binary" for name in _PACKED))
@@ -165,11 +207,13 @@ def later_copies(texts: DataFrame, window: int) -> DataFrame:
 
 
 #: Columns of packed pieces. A piece with a size below 0 is known to stand in an earlier document; it has no words.
-_PACKED = {"words": np.uint32, "sizes": np.int32, "starts": np.int32, "ids": np.int64, "keys": np.int64}
+#: Words are cut into the lower and the upper half of their code.
+_PACKED = {"low": np.uint16, "high": np.uint16, "sizes": np.int32, "starts": np.int32, "ids": np.int64, "keys": np.int64}
 
 
-def _filed(batch: pa.RecordBatch, window: int, common: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
-    pieces = Pieces(batch["text"], window, common)
+def _filed(batch: pa.RecordBatch, window: int, frequent: Frequent, groups: int) -> Iterator[pa.RecordBatch]:
+    pieces = Pieces(batch["text"], window, frequent.phrases)
+    codes = frequent.codes(pieces.words)
     ids, keys = batch["doc_id"].to_numpy()[pieces.text], batch["key"].to_numpy()[pieces.text]
     # Of equal pieces, only those of the document with the smallest id need a look at other slices.
     hashes = pieces.hashes()
@@ -180,15 +224,16 @@ def _filed(batch: pa.RecordBatch, window: int, common: np.ndarray, groups: int)
     sizes = np.where(ids > smallest, -pieces.size, pieces.size)
     starts = pieces.start - pieces.before[pieces.text]
     # The others only pass through a group on their way back to their document, so any will do.
-    bucket = (mixed(np.where(sizes > 0, pieces.prefix, keys.view(np.uint64))) % np.uint64(groups)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    bounds = _runs(bucket[order]) if len(order) else np.zeros(1, np.int64)
+    prefix = np.where(sizes > 0, pieces.prefix, keys.view(np.uint64))
+    order, bounds = _by_group(prefix, groups)
     rows = {"bucket": [], **{name: [] for name in _PACKED}}
     for x, y in zip(bounds[:-1], bounds[1:]):
         at = order[x:y]
         sent = at[sizes[at] > 0]
-        rows["bucket"].append(int(bucket[at[0]]))
-        rows["words"].append(pieces.words[_spread(pieces.start[sent], sizes[sent])].astype(np.uint32).tobytes())
+        rows["bucket"].append(int(mixed(prefix[at[:1]])[0] % np.uint64(groups)))
+        words = codes[_spread(pieces.start[sent], sizes[sent])]
+        rows["low"].append(words.astype(np.uint16).tobytes())
+        rows["high"].append((words >> 16).astype(np.uint16).tobytes())
         for name, values in (("sizes", sizes), ("starts", starts), ("ids", ids), ("keys", keys)):
             rows[name].append(values[at].astype(_PACKED[name]).tobytes())
     yield pa.RecordBatch.from_arrays([pa.array(rows["bucket"], pa.int64()), *(pa.array(rows[name], pa.binary()) for name in _PACKED)], list(rows))

@@ -40,6 +40,7 @@ def texts(rng):
 def test_equals_plain_search(spark, monkeypatch, window, common, size):
     monkeypatch.setattr(repeated_passages, "COMMON", common)
     monkeypatch.setattr(repeated_passages, "GROUP_CHARS", size)
+    monkeypatch.setattr(repeated_passages, "SHORT_CODES", min(common, 1 << 16))
     rows = texts(random.Random(window))
     table = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, key string").repartition(5)
     found = repeated_passages.remove_repeated_passages(table, window)
