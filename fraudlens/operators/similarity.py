@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from fraudlens.session import cut_lineage
 
 #: Edges that one task connects at once; they and their nodes take about 100 MB.
 EDGES_PER_TASK = 1 << 20
+#: Cosines at which the nearest documents are looked for first.
+CLOSE = (0.8, 0.5)
 
 
 # ---- exact duplicates --------------------------------------------------------------------------------
@@ -67,24 +70,62 @@ def _verify(cands: DataFrame, sets: DataFrame, t: Fraction) -> DataFrame:
             .select("a", "b", (F.col("inter") / F.col("union")).alias("similarity")))
 
 
-def candidate_pairs_prefix(sets: DataFrame, t: Fraction) -> DataFrame:
-    """Candidate pairs ``(a, b)``, a < b, that share a shingle in their rarest-first prefixes and whose
-    sizes allow Jaccard >= t. Every pair reaching t is among them."""
+def prefixes(sets: DataFrame, t: Fraction) -> DataFrame:
+    """The rarest shingles of each set, as many as it takes for every two sets reaching Jaccard ``t`` to share one:
+    ``(id, size, sh, common)``. ``common`` is how many sets a shingle of the set is in, on average."""
     occ = sets.select("id", "size", F.explode("shingles").alias("sh"))
     freq = occ.groupBy("sh").agg(F.count(F.lit(1)).alias("df"))
     ordered = (occ.join(freq, "sh").groupBy("id", "size")
-               .agg(F.array_sort(F.collect_list(F.struct("df", "sh"))).alias("ord")))
+               .agg(F.array_sort(F.collect_list(F.struct("df", "sh"))).alias("ord"), F.avg("df").alias("common")))
     plen = F.col("size") - _ceil_frac(t, F.col("size")) + 1
-    prefix = ordered.select("id", "size", F.explode(F.slice("ord", 1, plen)).alias("e")) \
-        .select("id", "size", F.col("e.sh").alias("sh"))
+    return (ordered.select("id", "size", "common", F.explode(F.slice("ord", 1, plen)).alias("e"))
+            .select("id", "size", F.col("e.sh").alias("sh"), "common"))
+
+
+def _sizes_allow(t: Fraction):
+    return F.least("na", "nb") * t.denominator >= F.greatest("na", "nb") * t.numerator
+
+
+def candidate_pairs_prefix(sets: DataFrame, t: Fraction) -> DataFrame:
+    """Candidate pairs ``(a, b)``, a < b, that share a shingle in their rarest-first prefixes and whose
+    sizes allow Jaccard >= t. Every pair reaching t is among them."""
+    prefix = prefixes(sets, t)
     left = prefix.select(F.col("id").alias("a"), F.col("size").alias("na"), "sh")
     right = prefix.select(F.col("id").alias("b"), F.col("size").alias("nb"), "sh")
-    return (left.join(right, "sh")
-            .where((F.col("a") < F.col("b"))
-                   & (F.least("na", "nb") * t.denominator >= F.greatest("na", "nb") * t.numerator))
+    return (left.join(right, "sh").where((F.col("a") < F.col("b")) & _sizes_allow(t))
             .select("a", "b").distinct())
 
 
+def near_copy_links(docs: DataFrame, threshold: float = 0.8, n: int = 3) -> DataFrame:
+    """Pairs ``(a, b)`` of documents ``(id, body)`` whose word n-gram sets reach Jaccard ``threshold``: not all such pairs,
+    but enough to connect what all of them connect.
+
+    The copies of a campaign all reach each other, so their pairs grow with its square. Here each set is first compared
+    with one set per shared prefix shingle, the one with the most common shingles, as copies resemble their model more
+    than each other. Then only sets outside a shingle's largest cluster are compared with the rest of it.
+    """
+    t = Fraction(threshold).limit_denominator(1000)
+    sets = cut_lineage(shingle_sets(docs, n).withColumn("shingles", F.transform("shingles", lambda x: F.xxhash64(x))))
+    prefix = cut_lineage(prefixes(sets, t))
+    models = cut_lineage(prefix.groupBy("sh").agg(F.max(F.struct("common", "id", "size")).alias("m"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").select("sh", F.col("m.id").alias("b"), F.col("m.size").alias("nb")))
+    first = (prefix.withColumnsRenamed({"id": "a", "size": "na"}).join(models, "sh")
+             .where((F.col("a") != F.col("b")) & _sizes_allow(t)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    links = cut_lineage(_verify(first.distinct(), sets, t).select("a", "b"))
+
+    clusters = connected_components(sets.select("id"), links)
+    placed = cut_lineage(prefix.join(clusters, "id").select("id", "size", "sh", "cluster_id"))
+    counts = placed.groupBy("sh", "cluster_id").agg(F.count(F.lit(1)).alias("n")).groupBy("sh")
+    mixed = cut_lineage(counts.agg(F.max(F.struct("n", "cluster_id")).cluster_id.alias("largest"), F.count(F.lit(1)).alias("clusters"))
+                        .where("clusters > 1").select("sh", "largest"))
+    every = cut_lineage(placed.join(mixed, "sh"))
+    outside = every.where("cluster_id != largest").select(F.col("id").alias("a"), F.col("size").alias("na"), "sh", F.col("cluster_id").alias("ca"))
+    inside = every.select(F.col("id").alias("b"), F.col("size").alias("nb"), "sh", F.col("cluster_id").alias("cb"))
+    rest = (outside.join(inside, "sh").where((F.col("ca") != F.col("cb")) & _sizes_allow(t))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return links.unionByName(_verify(rest, sets, t).select("a", "b"))
+
+
 def jaccard_pairs(docs: DataFrame, threshold: float = 0.8, n: int = 3) -> DataFrame:
     """All-pairs Jaccard join of documents ``(id, body)`` on word n-gram sets.
 
@@ -220,6 +261,44 @@ def keeper_cosines(probe_keepers: DataFrame, unit: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("pu") * F.col("u")).alias("cosine")))
 
 
+def cosine_prefixes(unit: DataFrame, threshold: float) -> DataFrame:
+    """The rarest buckets of each body, as many as it takes for every two bodies with a cosine of ``threshold`` to share
+    one: ``(keep_id, bucket)``. What follows them has a length under ``threshold``, and so has its product with any unit
+    vector."""
+    df = unit.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    tail = Window.partitionBy("keep_id").orderBy("df", "bucket").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (unit.join(df, "bucket").withColumn("rest", F.sum(F.col("u") * F.col("u")).over(tail))
+            .where(F.col("rest") >= threshold * threshold - 1e-9).select("keep_id", "bucket"))
+
+
+def close_keepers(probe_keepers: DataFrame, unit: DataFrame, threshold: float) -> DataFrame:
+    """``keeper_cosines`` of at least ``threshold`` only. Bodies meet on their prefixes, so common words join nothing."""
+    prefix = cut_lineage(cosine_prefixes(unit, threshold))
+    probes = cut_lineage(probe_keepers.select("keep_id").distinct())
+    met = (prefix.join(probes, "keep_id").select(F.col("keep_id").alias("pk"), "bucket")
+           .join(prefix.withColumnRenamed("keep_id", "dk"), "bucket").select("pk", "dk").distinct())
+    vectors = cut_lineage(unit.groupBy("keep_id").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "u"))).alias("v")))
+    p = vectors.join(probes, "keep_id").select(F.col("keep_id").alias("pk"), F.map_entries("v").alias("pv"))
+    pairs = met.join(p, "pk").join(vectors.select(F.col("keep_id").alias("dk"), "v"), "dk")
+    dot = F.aggregate("pv", F.lit(0.0), lambda s, e: s + e["value"] * F.coalesce(F.try_element_at("v", e["key"]), F.lit(0.0)))
+    return pairs.select("pk", "dk", dot.alias("cosine")).where(F.col("cosine") >= threshold)
+
+
+def _nearest_keepers(probe_keepers: DataFrame, unit: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """``(pk, dk, cosine)`` for every probe body and at least the bodies of its ``k`` nearest other documents.
+
+    Most probes have that many close copies, and a search for close bodies only is cheap. Those that have not are
+    searched again with a lower threshold, and what is left is compared with every body that shares a word."""
+    copies = cut_lineage(groups.groupBy(F.col("keep_id").alias("dk")).agg(F.count(F.lit(1)).alias("copies")))
+    left, found = cut_lineage(probe_keepers), []
+    for threshold in CLOSE:
+        close = cut_lineage(close_keepers(left, unit, threshold))
+        enough = cut_lineage(close.join(copies, "dk").groupBy("pk").agg(F.sum("copies").alias("n")).where(F.col("n") > k).select("pk"))
+        found.append(close.join(enough, "pk"))
+        left = cut_lineage(left.join(enough, left["keep_id"] == enough["pk"], "left_anti"))
+    return reduce(DataFrame.unionByName, found, keeper_cosines(left, unit))
+
+
 def cosine_top_k(docs: DataFrame, probe_ids: DataFrame, k: int = 5) -> DataFrame:
     """For each probe id among ``docs``, the ``k`` other documents with the highest TF-IDF cosine,
     ties to the smaller id: ``(probe_id, rank, neighbor_id, cosine)``."""
@@ -229,7 +308,7 @@ def cosine_top_k(docs: DataFrame, probe_ids: DataFrame, k: int = 5) -> DataFrame
     probes = probe_ids.select(F.col("id").alias("probe_id")).distinct() \
         .join(groups.withColumnRenamed("id", "probe_id"), "probe_id") \
         .join(vec_keepers, "keep_id").select("probe_id", F.col("keep_id").alias("pk"))
-    cos = keeper_cosines(probes.select(F.col("pk").alias("keep_id")), unit)
+    cos = _nearest_keepers(probes.select(F.col("pk").alias("keep_id")).distinct(), unit, groups, k)
     # Six distinct cosine values per probe body always cover five ids besides the probe itself.
     cos = top_k_per_group(cos, ["pk"], [F.col("cosine").desc()], k + 1, ["dk"], dense=True, rank_col="_dr") \
         .drop("_dr")
@@ -256,7 +335,7 @@ def lookalikes(docs: DataFrame, probe_ids: DataFrame, candidates: DataFrame, thr
     probes = (probe_ids.select(F.col("id").alias("probe_id")).distinct()
               .join(groups.withColumnRenamed("id", "probe_id"), "probe_id"))
     best_probe = probes.groupBy(F.col("keep_id").alias("pk")).agg(F.min("probe_id").alias("probe_id"))
-    cos = keeper_cosines(best_probe.select(F.col("pk").alias("keep_id")), unit).where(F.col("cosine") >= threshold)
+    cos = close_keepers(best_probe.select(F.col("pk").alias("keep_id")), unit, threshold)
     cand = (candidates.select("id").join(probes.select(F.col("probe_id").alias("id")), "id", "left_anti")
             .join(groups, "id").select("id", F.col("keep_id").alias("dk")))
     hits = cand.join(cos, "dk").join(best_probe, "pk")
