@@ -203,8 +203,9 @@ def judge(documents: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns.
 
-    Each text is measured once: the rows are written out with their measures, which the fit and the filter read.
+    The measures alone are written out for the fit. The filter measures each text again, which is cheaper than to write
+    out the texts or to shuffle them for a join with the verdicts.
     """
-    measured = cut_lineage(documents.select(F.struct("*").alias("row"), measures("text").alias("m")))
-    m = F.col("m")
-    return measured.filter(~base_failed(m) & (good_probability(m, fit(measured, m)) >= 0.5)).select("row.*")
+    m = measures("text")
+    model = fit(cut_lineage(documents.select(m.alias("m"))), F.col("m"))
+    return documents.filter(~base_failed(m) & (good_probability(m, model) >= 0.5))
