@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fraudlens.session import cut_lineage
 
 MIN_SITES = 5
-#: Shorter lines are ordinary phrases more often than boilerplate, and stay.
-MIN_LINE_CHARS = 20
+#: Shorter lines may be ordinary phrases as well as menu entries. They have to stand on ``SHORT_FACTOR`` times as many sites.
+SHORT_CHARS, SHORT_FACTOR = 20, 4
 #: The sketches have 2 to this power registers.
 SKETCH_BITS = 10
 #: Relative error that an estimate exceeds about once in a million lines.
@@ -23,26 +23,28 @@ MAX_ERROR = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 def _key(line: Column) -> Column:
     """Tells lines apart by two independent hashes, as one of 64 bits would meet by chance in a large corpus."""
-    return F.struct(F.xxhash64(line).alias("a"), F.hash(line).alias("b"))
+    return F.struct(F.xxhash64(line).alias("a"), F.hash(line).alias("b"), (F.length(F.trim(line)) < SHORT_CHARS).alias("short"))
 
 
 def _lines(text: str = "text") -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(line)) >= MIN_LINE_CHARS)
+    return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
 
 
 def widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys of the lines that stand on at least ``min_sites`` sites (``source``). Rows without a source count
-    as one site."""
+    """Keys of the lines that stand on at least ``min_sites`` sites (``source``), or several times as many for short
+    lines. Rows without a source count as one site. Blank lines are no lines."""
     site = F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    lines = documents.select(site.alias("site"), F.explode(F.transform(_lines(), _key)).alias("key"))
+    # A site counts once for a line, so that a line on every page has no more rows than there are sites.
+    lines = cut_lineage(documents.select(site.alias("site"), F.explode(F.transform(_lines(), _key)).alias("key")).distinct())
     # Nearly all lines stand on one site only. They go first, by a plain comparison.
     several = lines.groupBy("key").agg(F.min("site").alias("a"), F.max("site").alias("b")).filter("a < b").select("key")
     shared = cut_lineage(lines.join(cut_lineage(several), "key", "left_semi"))
     spread = shared.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    spread = cut_lineage(spread.filter(F.col("sites") >= min_sites * (1 - MAX_ERROR)))
-    sure = F.col("sites") > min_sites * (1 + MAX_ERROR)
-    near = shared.join(spread.filter(~sure), "key", "left_semi").distinct().groupBy("key").count()
-    return spread.filter(sure).select("key").union(near.filter(F.col("count") >= min_sites).select("key"))
+    least = F.when(F.col("key.short"), SHORT_FACTOR * min_sites).otherwise(min_sites)
+    spread = cut_lineage(spread.filter(F.col("sites") >= least * (1 - MAX_ERROR)))
+    sure = F.col("sites") > least * (1 + MAX_ERROR)
+    near = shared.join(spread.filter(~sure), "key", "left_semi").groupBy("key").count()
+    return spread.filter(sure).select("key").union(near.filter(F.col("count") >= least).select("key"))
 
 
 def remove_widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -55,7 +57,7 @@ def remove_widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES) ->
     held = texts.select("t", F.explode(F.array_distinct(F.transform(_lines(), _key))).alias("key"))
     removed = cut_lineage(held.join(widespread, "key", "left_semi").groupBy("t").agg(F.collect_set("key").alias("gone")))
     lines = F.split("text", "\n")
-    stays = lambda line: (F.length(F.trim(line)) < MIN_LINE_CHARS) | ~F.array_contains("gone", _key(line))
+    stays = lambda line: ~F.array_contains("gone", _key(line))
     kept = F.filter(lines, stays)
     joined = texts.join(removed, "t", "left")
     return joined.select("doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),

@@ -365,6 +365,6 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) ->
     judged = cut_lineage(named.join(first, "component_id").select(F.col("key").alias("found"), "n", (F.col("key") == F.col("first")).alias("stays")))
     gone, repeated = judged.filter("not stays"), judged.filter("stays and n > 1")
     if repeated.isEmpty():
-        return documents.join(gone, key == F.col("found"), "left_anti")
-    single = documents.join(judged.filter("not stays or n > 1"), key == F.col("found"), "left_anti")
-    return single.union(documents.join(repeated, key == F.col("found"), "left_semi").dropDuplicates(["doc_id", "text"]))
+        return documents.join(gone, key == gone["found"], "left_anti")
+    single = documents.join(judged.filter("not stays or n > 1"), key == judged["found"], "left_anti")
+    return single.union(documents.join(repeated, key == repeated["found"], "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -149,6 +149,11 @@ def mixing_plan(documents: DataFrame, weights: dict[str | None, float] | None =
 
 
 def mix_documents(documents: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The documents with all their columns, each as often as the mix uses it, sorted by ``slot``, a further column
-    that tells the order in which training reads them."""
-    return _mixed(documents, weights).select("d.*", "slot").repartitionByRange("slot").sortWithinPartitions("slot", "doc_id")
+    """The documents with all their columns, each as often as the mix uses it. The last column, ``slot``, tells the order
+    in which training reads them, and the rows are sorted by it. Where the documents have a column of that name, it is
+    called ``slot_`` instead."""
+    name = "slot"
+    while name.lower() in [c.lower() for c in documents.columns]:
+        name += "_"
+    mixed = _mixed(documents, weights).select("d", "slot").repartitionByRange("slot").sortWithinPartitions("slot", "d.doc_id")
+    return mixed.select("d.*", F.col("slot").alias(name))

@@ -153,6 +153,12 @@ def test_lines_of_many_sites_go(spark):
     assert [r.n_removed for r in found] == [1] * 20 + [0, 0]
 
 
+def test_menu_entries_need_more_sites_than_long_lines(spark):
+    rows = [(i, f"Home\n{'Yes, indeed' if i < 15 else 'No'}\n\na text of page {i}", f"site{i}") for i in range(30)] + [(30, "Home", "site1")]
+    found = line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [t.removeprefix("Home").removeprefix("\n") for _, t, _ in rows]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     texts = ["on 2018-02-28 and 2018-02-30", "card 4111 1111 1111 1111, 4111111111111112", "call +1 (017) 555-7713 or 10.0.0.1",
              "again 4111 1111 1111 1111", "write to some.one@mail.example.com", None, "", "no personal data, 12 of 300.1.1.1"]
