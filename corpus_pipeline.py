@@ -31,13 +31,13 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts documents in the order of training, in which all sources keep their target weights. Documents of small
-    sources repeat. The column ``slot`` tells the order."""
+    sources repeat. The last column tells the order."""
     return source_mixing.mix_documents(docs)
 
 
 def token_offsets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the documents as token files in the order of training and lists where each stands in them."""
-    return queries.token_offsets_of(docs, "slot")
+    return queries.token_offsets_of(docs, docs.columns[-1])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
