@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from fraudlens.functions import dates
 from fraudlens.functions.hashing import keyed_hash
 from fraudlens.functions.text import tokenize
 from fraudlens.operators import experiments, features, kmeans, metrics, naive_bayes
@@ -134,3 +135,9 @@ def test_feature_pipeline_matches_long_form(spark):
             features.tfidf_rows(counts, features.idf_table(counts, docs.count())).collect()}
     rows = features.explode_vector(out, "features", ["id"], "weight").collect()
     assert {(r.id, r.bucket): pytest.approx(r.weight) for r in rows} == long
+
+
+def test_a_date_ends_the_text_or_a_time_follows(spark):
+    texts = ["2018-02-13", "2018-02-13 10:00", "2018-02-13T", "2018-02-13\n", "2018-02-13x", "2018-02-30"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", dates.leading_date(F.col("text")).alias("day"))
+    assert [r.day is not None for r in rows.orderBy("i").collect()] == [True, True, True, False, False, False]
