@@ -103,9 +103,9 @@ def _triangular_factor(points: DataFrame, n: int, sums: np.ndarray) -> np.ndarra
             return turned.T @ turned
 
         found = _summed(points, size, gram)
-        # Enough for the rounding of sums over n rows; later matrices are near the identity and need next to nothing.
-        unit = np.finfo(float).eps
-        shift = 11 * unit * (size * (n if number == 0 else 1) + size * (size + 1)) * np.trace(found)
+        # The first shift is enough for the rounding of sums over n rows. Later matrices are near the identity, or near zero
+        # in directions without variance, so they need next to none.
+        shift = 11 * np.finfo(float).eps * size * ((n + size + 1) * np.trace(found) if number == 0 else 1)
         composed = np.linalg.cholesky(found + max(shift, np.finfo(float).tiny) * np.eye(size)).T @ composed
     return composed
 
