@@ -35,7 +35,7 @@ def labeled_messages(store: DataFrame, threads: DataFrame) -> DataFrame:
 
 def unlabeled_messages(store: DataFrame, threads: DataFrame) -> DataFrame:
     """Stored messages without a label: NULL thread key, a key with no thread, or a NULL current label."""
-    labeled_keys = threads.where(F.col("label").isNotNull()).select(F.col("thread_uid").alias("thread_uid_id"))
+    labeled_keys = cut_lineage(threads.where(F.col("label").isNotNull()).select(F.col("thread_uid").alias("thread_uid_id")))
     return store.join(labeled_keys, "thread_uid_id", "left_anti").select(store.columns)
 
 

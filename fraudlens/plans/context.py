@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import corpus
+from fraudlens.session import cut_lineage
 from fraudlens.sources.messages import message_store
 from fraudlens.sources.tables import read_table
 from fraudlens.sources.threads import current_threads
@@ -36,6 +37,12 @@ class Study:
     def threads(self) -> DataFrame:
         return current_threads(self.raw("sms_threads"))
 
+    @cached_property
+    def thread_labels(self) -> DataFrame:
+        """``(thread_uid, user_id, label)`` of the current threads, written out. Messages are joined with this table, as
+        Spark can split a thread with very many messages only if the other side is not aggregated in the same query."""
+        return cut_lineage(self.threads.select("thread_uid", "user_id", "label"))
+
     @cached_property
     def store(self) -> DataFrame:
         return message_store(self.raw("sms_messages"))
@@ -65,6 +72,6 @@ class Study:
     def register_views(self) -> None:
         """Expose the current tables and corpora to SQL as temporary views of this session:
         users, threads, messages, verified, labeled and curated."""
-        for name, df in [("users", self.users), ("threads", self.threads), ("messages", self.store),
+        for name, df in [("users", self.users), ("threads", cut_lineage(self.threads)), ("messages", self.store),
                          ("verified", self.verified), ("labeled", self.labeled), ("curated", self.curated)]:
             df.createOrReplaceTempView(name)

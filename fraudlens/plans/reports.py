@@ -31,7 +31,7 @@ def corpus_stage_counts(s: Study) -> DataFrame:
     current labels: the thread part of the curated corpus is its 'OK' and 'SPAM' rows, and the sheet adds
     its rows (the only source of exact 'FRAUD' labels in the curated corpus).
     """
-    labels = s.threads.select(F.col("thread_uid").alias("thread_uid_id"), "label")
+    labels = s.thread_labels.select(F.col("thread_uid").alias("thread_uid_id"), "label")
     joined = s.store.select("thread_uid_id", "body").join(labels, "thread_uid_id", "left")
     has_label = F.col("label").isNotNull()
     has_body = F.col("body").isNotNull()
@@ -44,7 +44,7 @@ def corpus_stage_counts(s: Study) -> DataFrame:
     sheet = s.verified.agg(F.count(F.lit(1)).alias("v"), F.count_if(F.col("label") == "FRAUD").alias("v_fraud"),
                            F.count_if(has_body).alias("v_body"))
     users = s.users.agg(F.count(F.lit(1)).alias("n"))
-    threads = s.threads.agg(F.count(F.lit(1)).alias("n"))
+    threads = s.thread_labels.agg(F.count(F.lit(1)).alias("n"))
     parts = [
         users.select(F.lit("users").alias("stage"), "n"),
         threads.select(F.lit("threads").alias("stage"), "n"),
@@ -117,7 +117,7 @@ def verified_thread_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user of the current threads: threads, fraud threads, their messages, first fraud, in export."""
     s = Study(spark, data_dir)
-    t = s.threads.select("thread_uid", "user_id", (F.col("label") == "FRAUD").alias("is_fraud"))
+    t = s.thread_labels.select("thread_uid", "user_id", (F.col("label") == "FRAUD").alias("is_fraud"))
     fraud_msgs = (s.store.where(F.col("thread_uid_id").isNotNull())
                   .groupBy(F.col("thread_uid_id").alias("thread_uid"))
                   .agg(F.count(F.lit(1)).alias("m"), F.min("received_at").alias("first_at")))

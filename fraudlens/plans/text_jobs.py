@@ -76,7 +76,7 @@ def scam_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
-    return senders.sender_profile(s.store, s.threads)
+    return senders.sender_profile(s.store, s.thread_labels)
 
 
 def sender_daily_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
