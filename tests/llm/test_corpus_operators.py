@@ -204,3 +204,30 @@ def test_url_rules_and_templates(spark):
     assert [(r.host, r.path, r.rule) for r in rows[4:7]] == [("", "", None), ("", "", None), ("x.org", "", None)]
     assert {r.verdict for r in rows[7:47]} == {"block"} and {r.verdict for r in rows[47:]} == {"allow"}
     assert {r.verdict for r in url_filters.judge_urls(pages, labels.limit(0)).filter("rule is null").collect()} == {"allow"}
+
+
+def test_url_templates_of_any_depth_with_names_in_them(spark):
+    # Addresses are made up for the test. Users have names without digits, and the telling segment is the seventh.
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    urls = [f"http://host.net/a/b/c/d/user/{name(i)}/{kind}/{i}" for kind in ("spam", "news") for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(0, 120, 2)], "page_id long, good int")
+    rows = url_filters.judge_urls(pages, labels).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["block"] * 60 + ["allow"] * 60
+    assert {r.template for r in rows} == {f"host.net/a/b/c/d/user/*/{kind}" for kind in ("spam", "news")}
+
+
+def test_url_siblings_with_equal_shares_are_judged_together(spark):
+    # Addresses are made up for the test. No section has enough labelled pages of a kind to tell by itself.
+    urls = [f"http://host.net/{section}/{kind}/{i}" for section in "pqrstuvw" for kind in ("ads", "text") for i in range(4)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int("text" in url)) for i, url in enumerate(urls) if i % 2], "page_id long, good int")
+    rows = url_filters.judge_urls(pages, labels).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["allow" if "text" in url else "block" for url in urls]
+
+
+def test_urls_of_empty_and_repeated_tables(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/x")] * 2 + [(None, None)], "page_id long, url string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1)], "page_id long, good int")
+    assert url_filters.judge_urls(pages, labels).count() == 3
+    assert url_filters.judge_urls(pages.limit(0), labels).count() == 0
