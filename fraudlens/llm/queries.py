@@ -35,9 +35,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document, learned from good examples and unlabelled text."""
-    documents = _table(spark, data_dir, "documents")
-    classifier = quality_classifier.train(documents, _table(spark, data_dir, "labels"))
-    return quality_classifier.score_documents(documents, classifier)
+    described = quality_classifier.describe(_table(spark, data_dir, "documents"))
+    classifier = quality_classifier.train(described, _table(spark, data_dir, "labels"))
+    return quality_classifier.score_documents(described, classifier)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

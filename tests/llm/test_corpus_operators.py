@@ -43,7 +43,7 @@ def test_rules_reject_junk_and_keep_prose(spark):
 def test_classifier_ranks_held_out_texts(spark):
     rng = random.Random(2)
     texts = [prose(rng, 60).replace(" ", "%% ") if i % 4 == 0 else prose(rng, 60) for i in range(400)] + ["", None]
-    docs = documents(spark, texts)
+    docs = quality_classifier.describe(documents(spark, texts))
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(0, 400, 2)], "doc_id long, quality int")
     scored = quality_classifier.score_documents(docs, quality_classifier.train(docs, labels)).orderBy("doc_id").collect()
     assert [r.held_out for r in scored[:50]] == [zlib.crc32(str(i).encode()) % 5 == 0 for i in range(50)]
@@ -54,6 +54,21 @@ def test_classifier_ranks_held_out_texts(spark):
     assert {r.score for r in quality_classifier.score_documents(docs, unlearned).collect()} == {0.5}
 
 
+def test_classifier_statistics_cover_all_documents(spark):
+    texts = [prose(random.Random(i), 5 + i % 40) for i in range(300)] + ["", None, "x" * 100_000]
+    docs = quality_classifier.describe(documents(spark, texts).repartition(7))
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 300, 3)] + [(None, 1)], "doc_id long, quality int")
+    model = quality_classifier.train(docs, labels, sample_rows=20)
+    learned = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5]
+    x = quality_classifier.features(pa.array(learned, pa.string())).astype(float)
+    assert np.allclose(model.mean, x.mean(0), atol=1e-5) and np.allclose(model.scale, x.std(0) + 1e-3, atol=2e-3)
+    cuts = np.quantile(model.margin(x), [0.1, 0.5, 0.9])
+    assert np.allclose(quality_classifier._share_above(docs.filter("NOT held_out"), model, cuts), [(model.margin(x) >= c).mean() for c in cuts], atol=0.01)
+    assert quality_classifier.score_documents(docs.union(docs), model).count() == 606
+    empty = docs.limit(0)
+    assert quality_classifier.score_documents(empty, quality_classifier.train(empty, labels)).count() == 0
+
+
 def test_archive_gives_back_every_record(spark, tmp_path):
     long = "é" * 60
     rows = [(5, "http://a/\r\nx", long), (3, "http://b", long), (9, None, "short"), (8, "u", "short"), (7, "v", None), (None, "w", long)]
