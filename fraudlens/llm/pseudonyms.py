@@ -31,8 +31,17 @@ _NATIONAL = (r"(?<![0-9+]|[0-9][.,/-])(?:\([0-9]{2,5}\)[ .-]?[0-9]{2,8}(?:[ .-][
              r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,8}(?:[ -][0-9]{2,4}){0,2}"
              r"|[2-9][0-9]{2}[.-][0-9]{3}[.-][0-9]{4}"
              r"|[6-9][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3}(?: [0-9]{2}){2})(?![0-9]|[.,/-][0-9])")
+_IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)(?![0-9A-Za-z])"
+#: Names of the months in English, German, French and Spanish.
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December",
+          "Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August", "September", "Oktober", "November", "Dezember",
+          "janvier", "février", "mars", "avril", "mai", "juin", "juillet", "août", "septembre", "octobre", "novembre", "décembre",
+          "enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre", "octubre", "noviembre", "diciembre")
+_MONTH = "(?:" + "|".join(sorted(set(MONTHS), key=lambda m: (-len(m), m))) + ")"
+_NAMED_DATE = (rf"(?<![0-9]|[0-9][./-])[0-3]?[0-9](?:\.? | de ){_MONTH}(?: | de )(?:19|20)[0-9]{{2}}(?![0-9])"
+               rf"|(?<!\w){_MONTH} [0-3]?[0-9], (?:19|20)[0-9]{{2}}(?![0-9])")
 #: In order of precedence where two kinds could start at the same place.
-PERSONAL = "|".join((_EMAIL, _SECRET, _ADDRESS, _DATE, _PHONE, _CARD, _NATIONAL))
+PERSONAL = "|".join((_EMAIL, _SECRET, _IBAN, _ADDRESS, _NAMED_DATE, _DATE, _PHONE, _CARD, _NATIONAL))
 
 _FIRST_DAY = datetime.date(1900, 1, 1)
 _DAYS = (datetime.date(2100, 1, 1) - _FIRST_DAY).days
@@ -115,23 +124,36 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.array_max(octets) <= 255, F.concat_ws(".", *parts))
 
 
+def _date_of(day: Column) -> Column:
+    return F.date_add(F.lit(_FIRST_DAY), day.cast("int"))
+
+
+def _other_date(year: Column, month: Column, day_of_month: Column, key: str) -> Column:
+    """An array with the pseudonym of a date, or null if there is no such date. It is the same for every way of writing the
+    date. The array lets the date be worked out once and used several times.
+
+    Days up to the 12th and later ones are permuted among themselves: 12/31/1984 can only be read with the month first, and
+    its pseudonym has to be read the same way.
+    """
+    side = F.lit(_SIDE).cast("long")
+    told = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day_of_month, 2, "0"))
+    days = F.datediff(F.try_to_date(told, "yyyy-MM-dd"), F.lit(_FIRST_DAY)).cast("long")
+    late = day_of_month.try_cast("int") > 12
+    fits = lambda day: (day < _DAYS) & ((F.dayofmonth(_date_of(day)) > 12) == late)
+    # A number that does not fit is moved on along the permutation, which leads back to the date itself in the end. At
+    # least a third of all numbers fit, so that hundreds of moves always suffice.
+    moved = F.aggregate(F.sequence(F.lit(0), F.lit(_SIDE * _SIDE - _DAYS)), permuted(days, side, side, key, "date"),
+                        lambda day, _: F.when(fits(day), day).otherwise(permuted(day, side, side, key, "date")))
+    return F.when(days.isNotNull(), F.array(_date_of(moved)))
+
+
 def _date(found: Column, key: str) -> Column:
     """Keeps the order of day, month and year. The day comes before the month unless only the reverse is a date."""
-    side = F.lit(_SIDE).cast("long")
     a, b, c = (F.get(F.split(found, "[./-]"), F.lit(i)) for i in range(3))
     year_first = F.length(a) == 4
     month_first = ~year_first & (b.try_cast("int") > 12)
     year, month = F.when(year_first, a).otherwise(c), F.when(month_first, a).otherwise(b)
     day_of_month = F.when(year_first, c).when(month_first, b).otherwise(a)
-    told = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day_of_month, 2, "0"))
-    days = F.datediff(F.try_to_date(told, "yyyy-MM-dd"), F.lit(_FIRST_DAY)).cast("long")
-    date_of = lambda day: F.date_add(F.lit(_FIRST_DAY), day.cast("int"))
-    # A date that starts with the month has to be told by its day again, or it could equal another date's pseudonym.
-    fits = lambda day: (day < _DAYS) & (~month_first | (F.dayofmonth(date_of(day)) > 12))
-    # Of the numbers that the permutation covers, a few are no days. A day that lands on one of them is moved on;
-    # as there are no more of them than that, it ends on a day.
-    moved = F.aggregate(F.sequence(F.lit(0), F.lit(_SIDE * _SIDE - _DAYS)), permuted(days, side, side, key, "date"),
-                        lambda day, _: F.when(fits(day), day).otherwise(permuted(day, side, side, key, "date")))
 
     def written(date: Column) -> Column:
         mark = F.regexp_extract(found, "[./-]", 0)
@@ -139,8 +161,48 @@ def _date(found: Column, key: str) -> Column:
         short = F.concat(F.when(month_first, m).otherwise(d), mark, F.when(month_first, d).otherwise(m), mark, F.date_format(date, "yyyy"))
         return F.when(year_first, F.date_format(date, "yyyy-MM-dd")).otherwise(short)
 
-    # The date is worked out once, in an array of one element, and then used several times.
-    return F.when(days.isNotNull(), F.transform(F.array(date_of(moved)), written)[0])
+    return F.transform(_other_date(year, month, day_of_month, key), written)[0]
+
+
+def _named_date(found: Column, key: str) -> Column:
+    """Keeps the language of the month. Where English and German share a name, a dot after the day tells German."""
+    name = F.regexp_extract(found, _MONTH, 0)
+    names = F.array(*[F.lit(m) for m in MONTHS])
+    german = found.rlike(r"^[0-9]+\.") & F.array_contains(F.slice(names, 13, 12), name)
+    place = F.when(german, 12 + F.array_position(F.slice(names, 13, 12), name)).otherwise(F.array_position(names, name)).cast("int")
+    month = (place - 1) % 12 + 1
+    day = F.regexp_extract(found, "(?<![0-9])[0-9]{1,2}(?![0-9])", 0)
+
+    def written(date: Column) -> Column:
+        new_name = F.element_at(names, place - month + F.month(date))
+        before, after = (F.split_part(found, name, F.lit(i)) for i in (1, 2))
+        new_day = F.date_format(date, "d")
+        return F.concat(F.regexp_replace(before, F.lit("^[0-9]+"), new_day), new_name,
+                        F.regexp_replace(F.regexp_replace(after, F.lit("^ [0-9]+,"), F.concat(F.lit(" "), new_day, F.lit(","))),
+                                         F.lit("[0-9]{4}$"), F.date_format(date, "yyyy")))
+
+    return F.transform(_other_date(F.right(found, F.lit(4)), month.cast("string"), day, key), written)[0]
+
+
+def _iban_rest(text: Column) -> Column:
+    """Remainder by 97 of a text as a number, with letters counted from 10: what account numbers are checked by."""
+    def add(total: Column, c: Column) -> Column:
+        return F.when(c.between("0", "9"), total * 10 + c.try_cast("int")).otherwise(total * 100 + F.ascii(c) - 55) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+
+def _iban(found: Column, key: str) -> Column:
+    """Keeps the country and all letters, which name the bank, and works out the check digits anew."""
+    plain = F.replace(found, F.lit(" "), F.lit(""))
+    country, account = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+    digits = F.regexp_replace(account, "[^0-9]", "")
+    # A permutation covers 18 digits at most.
+    parts = [F.substring(digits, F.lit(start), F.lit(15)) for start in (1, 16)]
+    new = F.concat(*[F.when(x == "", "").otherwise(permuted_digits(x, key, f"iban {i}")) for i, x in enumerate(parts)])
+    check = F.lpad((98 - _iban_rest(F.concat(_refilled(account, new), country, F.lit("00")))).cast("string"), 2, "0")
+    valid = _iban_rest(F.concat(account, F.substring(plain, 1, 4))) == 1
+    return F.when(valid & (digits != ""), _refilled(found, F.concat(check, new)))
 
 
 def _email(found: Column, key: str) -> Column:
@@ -154,8 +216,8 @@ def _secret(found: Column, key: str) -> Column:
 
 
 KINDS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
-    "email": (_EMAIL, _email), "secret": (_SECRET, _secret), "address": (_ADDRESS, _address),
-    "date": (_DATE, _date), "phone": (_PHONE, _phone), "card": (_CARD, _card),
+    "email": (_EMAIL, _email), "secret": (_SECRET, _secret), "iban": (_IBAN, _iban), "address": (_ADDRESS, _address),
+    "named date": (_NAMED_DATE, _named_date), "date": (_DATE, _date), "phone": (_PHONE, _phone), "card": (_CARD, _card),
     "national": (_NATIONAL, _national)}
 
 

@@ -1,5 +1,6 @@
 """Small texts, made up for these tests, with results that can be worked out by hand or by plain Python."""
 
+import datetime
 import os
 import random
 import zlib
@@ -201,6 +202,37 @@ def test_pseudonyms_of_european_and_american_forms(spark):
     assert new[2] == f"{day}/{month}/{year}" and new[11] == f"{year}-{month}-{day}" and int(new[1].split("/")[1]) > 12
 
 
+def test_equal_dates_stay_linked_in_every_form(spark):
+    # Dates are made up for the test.
+    days = [datetime.date(1984, 1, 1) + datetime.timedelta(37 * i) for i in range(100)]
+    forms = ["%Y-%m-%d", "%d.%m.%Y", "%B %d, %Y", "%d %B %Y"]
+    late = lambda d: ["%m/%d/%Y"] if d.day > 12 else []
+    texts = [" | ".join(d.strftime(f) for f in forms + late(d)) for d in days]
+    rows = pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()
+    seen = set()
+    for day, row in zip(days, rows):
+        new = {datetime.datetime.strptime(x, f).date() for x, f in zip(row.text.split(" | "), forms + late(day))}
+        assert len(new) == 1 and row.n_replaced == 4 + len(late(day))
+        seen |= new
+    assert len(seen) == 100
+
+
+def test_named_months_and_accounts(spark):
+    # Dates and account numbers are made up for the test, or are the usual examples of their format.
+    found = ["3. April 1984", "31 décembre 1984", "31 de diciembre de 1984", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",
+             "FR1420041010050500013M02606", "DE89370400440532013000"]
+    left = ["31. Februar 1984", "DE88 3704 0044 0532 0130 00", "May 1984", "AB12 and more"]
+    rows = pseudonyms.pseudonymise(documents(spark, [f"so {x}, yes" for x in found + left]), "key").orderBy("doc_id").collect()
+    new = [r.text[3:-5] for r in rows]
+    assert [r.n_replaced for r in rows] == [1] * len(found) + [0] * len(left) and new[len(found):] == left
+    assert new[0].split(". ")[1].split()[0] in pseudonyms.MONTHS[12:24] and new[1].split()[1] in pseudonyms.MONTHS[24:36]
+    assert new[2].split(" de ")[1] in pseudonyms.MONTHS[36:] and new[3].replace(" ", "") == new[6] != found[6]
+    for account in new[3:7]:
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert pseudonyms.pseudonymise(documents(spark, found).limit(0), "key").count() == 0
+
+
 def test_permutation_is_one_to_one(spark):
     side = F.lit(30).cast("long")
     new = spark.range(900).select(pseudonyms.permuted(F.col("id"), side, side, "key", "test").alias("x"))
