@@ -31,7 +31,7 @@ _NATIONAL = (r"(?<![0-9+]|[0-9][.,/-])(?:\([0-9]{2,5}\)[ .-]?[0-9]{2,8}(?:[ .-][
              r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,8}(?:[ -][0-9]{2,4}){0,2}"
              r"|[2-9][0-9]{2}[.-][0-9]{3}[.-][0-9]{4}"
              r"|[6-9][0-9]{2}(?: [0-9]{2}){3}|[89][0-9] [0-9]{3}(?: [0-9]{2}){2})(?![0-9]|[.,/-][0-9])")
-_IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)(?![0-9A-Za-z])"
+_IBAN = r"(?=[A-Z]{2}[0-9])(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)(?![0-9A-Za-z])"
 #: Names of the months in English, German, French and Spanish.
 MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December",
           "Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August", "September", "Oktober", "November", "Dezember",
@@ -39,7 +39,7 @@ MONTHS = ("January", "February", "March", "April", "May", "June", "July", "Augus
           "enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre", "octubre", "noviembre", "diciembre")
 _MONTH = "(?:" + "|".join(sorted(set(MONTHS), key=lambda m: (-len(m), m))) + ")"
 _NAMED_DATE = (rf"(?<![0-9]|[0-9][./-])[0-3]?[0-9](?:\.? | de ){_MONTH}(?: | de )(?:19|20)[0-9]{{2}}(?![0-9])"
-               rf"|(?<!\w){_MONTH} [0-3]?[0-9], (?:19|20)[0-9]{{2}}(?![0-9])")
+               rf"|(?=[ADFJMNOS])(?<!\w){_MONTH} [0-3]?[0-9], (?:19|20)[0-9]{{2}}(?![0-9])")
 #: In order of precedence where two kinds could start at the same place.
 PERSONAL = "|".join((_EMAIL, _SECRET, _IBAN, _ADDRESS, _NAMED_DATE, _DATE, _PHONE, _CARD, _NATIONAL))
 
