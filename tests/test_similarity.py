@@ -81,6 +81,37 @@ def test_minhash_pairs_meet_error_bounds(spark):
     assert sum(k in got for k in high) >= 0.9 * len(high)
 
 
+def _candidates(monkeypatch, search):
+    """How many pairs of texts ``search`` compares."""
+    verify, counts = similarity._verify, []
+
+    def counted(cands, *rest):
+        counts.append(cands.count())
+        return verify(cands, *rest)
+
+    monkeypatch.setattr(similarity, "_verify", counted)
+    return search().collect(), sum(counts)
+
+
+@pytest.mark.parametrize("search", [similarity.near_copy_links, similarity.jaccard_pairs])
+def test_texts_with_a_common_phrase_are_not_all_compared(spark, monkeypatch, search):
+    # Made-up offers that differ in shop, goods and address, and made-up login codes that differ in the code only.
+    rnd = random.Random(1)
+    offers = [(i, f"mega sale at {rnd.choice(WORDS)} flat discount on {rnd.choice(WORDS)} visit shop.example/s{i} offer valid till "
+                  f"{i % 20}-03-2018 reply stop to unsubscribe") for i in range(600)]
+    codes = [(1000 + i, f"{100000 + i} is your login code for this shop do not share it with anyone") for i in range(100)]
+    rows = offers + codes
+    got, compared = _candidates(monkeypatch, lambda: search(spark.createDataFrame(rows, "id long, body string"), 0.8))
+    want = _brute_pairs(rows, 0.8)
+    assert compared < 1000
+    assert {(min(r.a, r.b), max(r.a, r.b)) for r in got} <= want.keys()
+    if search is similarity.jaccard_pairs:
+        assert len(got) == len(want)
+    linked = similarity.connected_components(spark.createDataFrame(rows, "id long, body string"), spark.createDataFrame([(r.a, r.b) for r in got], "a long, b long"))
+    every = similarity.connected_components(spark.createDataFrame(rows, "id long, body string"), spark.createDataFrame(sorted(want), "a long, b long"))
+    assert sorted(linked.collect()) == sorted(every.collect())
+
+
 @pytest.mark.parametrize("edges_per_task", [1 << 20, 16])
 def test_connected_components_equal_union_find(spark, monkeypatch, edges_per_task):
     monkeypatch.setattr(similarity, "EDGES_PER_TASK", edges_per_task)
