@@ -3,14 +3,17 @@ variants, short texts and NULL-free edge cases)."""
 
 from __future__ import annotations
 
+import glob
 import itertools
 import math
+import os
 import random
 import re
 
 import pytest
 
 from fraudlens.operators import similarity
+from fraudlens.session import release, shared_dir
 
 WORDS = "win cash now call you prize sale ka hai aap mubarak inaam jeet number rabta".split()
 
@@ -179,3 +182,17 @@ def test_cosine_top_k_equal_brute_force(spark):
             if abs(scores[rank - 1][0] - neg) < 1e-12 and nid != i:
                 assert abs(-neg - cos) < 1e-9
     assert not any(k[0] == 999 for k in got)
+
+
+def test_near_copies_keep_one_table_on_disk(spark):
+    """Intermediate tables are several times as large as the texts, so each goes when the next one is written."""
+    def tables():
+        return set(glob.glob(os.path.join(shared_dir(spark), "jobs", "table-*")))
+
+    before = tables()
+    docs = spark.createDataFrame([(i, f"win a new phone today and call us now please code {i}") for i in range(20)], "id long, body string")
+    links = similarity.near_copy_links(docs, 0.5)
+    assert len(tables() - before) == 1
+    assert {r.id for r in similarity.connected_components(docs, links).where("cluster_id = 0").collect()} == set(range(20))
+    release(links)
+    assert tables() == before
