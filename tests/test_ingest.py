@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from fraudlens.sources import export
 from fraudlens.sources.threads import current_threads, upsert_threads
+from fraudlens.sources.upsert import latest_per_key
 from fraudlens.sources.users import USER_FIELDS, parse_user_lines, rejected_user_lines
 
 # Made-up message bodies with every character the review files must survive.
@@ -66,3 +68,12 @@ def test_thread_upsert_is_order_free(spark):
     for p in (parts[0], parts[1], parts[0]):
         merged = upsert_threads(merged, p)
     assert sorted(map(tuple, merged.collect()), key=repr) == once
+
+
+def test_upsert_carries_each_column_once(spark):
+    """Texts make up most of a message, so a second copy of them in the compared row doubles what is sorted and sent."""
+    log = spark.createDataFrame([(1, "old", 1), (1, "new", 2), (2, None, 1)], "id long, body string, synced_at long")
+    latest = latest_per_key(log, "id", ["synced_at", "body"])
+    compared = re.search(r"max\(.*", latest._jdf.queryExecution().optimizedPlan().toString())[0]
+    assert len(re.findall(r"body#\d+", compared)) == 1
+    assert sorted(map(tuple, latest.collect())) == [(1, "new", 2), (2, None, 1)]
