@@ -1,31 +1,22 @@
 """Token-level rewrites with lookup lists: stop words, spelling lexicons and consonant skeletons.
 
-Tokens are exploded with their positions, joined to the list, and gathered back in order per message (a
-message's own tokens only, so no group grows with the corpus). Spark broadcasts the list where its measured
-size allows.
+A list has at most the words of a language, so it is sent along with the messages as one value, and each message is
+rewritten where it is. Exploding the tokens and gathering them again would sort all tokens of the corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.text import consonant_skeleton
 
 
-def _rewritten(docs: DataFrame, key: str, words: str, lookup: DataFrame, token: Column) -> DataFrame:
-    """``words`` with each token replaced by ``token``, an expression over the token and its row of ``lookup``;
-    tokens for which it is null go. Every message stays, even without any token left."""
-    tokens = docs.select(key, F.posexplode_outer(words).alias("pos", "token")).join(lookup, "token", "left")
-    placed = F.when(token.isNotNull(), F.struct("pos", token.alias("token")))
-    return (tokens.groupBy(key).agg(F.array_sort(F.collect_list(placed)).alias("_t"))
-            .select(key, F.transform("_t", lambda x: x["token"]).alias(words)))
-
-
 def remove_words(docs: DataFrame, words: str, stop: DataFrame, key: str = "id") -> DataFrame:
     """Drop every token equal to a word of ``stop`` (column ``word``); order, repeats and '' stay."""
-    stop_set = stop.select(F.col("word").alias("token")).distinct().withColumn("stop", F.lit(True))
-    return _rewritten(docs, key, words, stop_set, F.when(F.col("stop").isNull(), F.col("token")))
+    stop_set = stop.agg(F.collect_set("word").alias("_stop"))
+    return (docs.crossJoin(F.broadcast(stop_set))
+            .select(key, F.filter(words, lambda token: ~F.array_contains("_stop", token)).alias(words)))
 
 
 def usable_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -37,8 +28,10 @@ def usable_lexicon(lexicon: DataFrame) -> DataFrame:
 
 def standardize(docs: DataFrame, words: str, lexicon: DataFrame, key: str = "id") -> DataFrame:
     """Replace each token equal to a usable lexicon variant by its canonical form, keeping order."""
-    lookup = usable_lexicon(lexicon).withColumnRenamed("variant", "token")
-    return _rewritten(docs, key, words, lookup, F.coalesce("canonical", "token"))
+    entries = F.collect_list(F.struct("variant", "canonical"))
+    lookup = usable_lexicon(lexicon).where(F.col("variant").isNotNull()).agg(F.map_from_entries(entries).alias("_forms"))
+    return (docs.crossJoin(F.broadcast(lookup))
+            .select(key, F.transform(words, lambda token: F.coalesce(F.try_element_at("_forms", token), token)).alias(words)))
 
 
 def skeleton_canonical(tokens: DataFrame, token: str = "token") -> DataFrame:
