@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators import experiments, features, metrics, naive_bayes, sampling
 from fraudlens.plans.context import Study
-from fraudlens.session import cut_lineage, job_dir
+from fraudlens.session import cut_lineage, job_dir, release, stored
 
 
 # ---- sampling and splits ----------------------------------------------------------------------------
@@ -234,32 +234,33 @@ def cross_validate(spark: SparkSession, data_dir: str, alphas=(0.5, 1.0, 2.0), f
 
 # ---- scoring with a model trained on every labeled message -------------------------------------------
 
-def _scored_store(spark: SparkSession, data_dir: str):
+def _scoring(spark: SparkSession, data_dir: str):
+    """The messages with a body, ``(id, thread_uid_id, body, label, in_thread)``, and a model trained on the labeled ones.
+    Messages are joined with their threads once, for training and for scoring."""
     s = Study(spark, data_dir)
-    idf_model, classes, model = experiments.train_all(s.labeled_usable.select("id", "body", "label"))
-    return s, idf_model, classes, model
+    threads = s.thread_labels.select(F.col("thread_uid").alias("thread_uid_id"), "label", F.lit(True).alias("in_thread"))
+    messages = stored(s.store.where(F.col("body").isNotNull()).select("id", "thread_uid_id", "body").join(threads, "thread_uid_id", "left"))
+    return s, messages, experiments.train_all(messages.where(F.col("label").isNotNull()).select("id", "body", "label"))
 
 
 def score_new_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every message of an unlabeled thread; the scores table is written."""
-    s, idf_model, classes, model = _scored_store(spark, data_dir)
-    from fraudlens.operators.corpus import unlabeled_messages
-    targets = unlabeled_messages(s.store, s.threads).where(F.col("body").isNotNull()).select("id", "body")
-    scored = experiments.score(targets, idf_model, classes, model).select("id", "prediction", "fraud_probability")
+    _, messages, model = _scoring(spark, data_dir)
+    targets = messages.where(F.col("label").isNull()).select("id", "body")
+    scored = experiments.score(targets, *model).select("id", "prediction", "fraud_probability")
     out = out_dir or job_dir(spark, "scores")
     scored.write.mode("overwrite").parquet(out)
+    release(messages)
     return spark.read.parquet(out)
 
 
 def thread_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message fraud scores rolled up to current threads, labeled or not."""
-    s, idf_model, classes, model = _scored_store(spark, data_dir)
-    from fraudlens.operators.corpus import messages_with_threads
-    msgs = messages_with_threads(s.store, s.threads).where(F.col("body").isNotNull()).select("id", "thread_uid_id", "body")
-    scored = experiments.score(msgs, idf_model, classes, model)
+    s, messages, model = _scoring(spark, data_dir)
+    scored = experiments.score(messages.where("in_thread").select("id", "thread_uid_id", "body"), *model)
     per_thread = scored.groupBy(F.col("thread_uid_id").alias("thread_uid")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("prediction") == "FRAUD").alias("predicted_fraud"),
         F.max("fraud_probability").alias("max_fraud_probability"))
-    return per_thread.join(s.threads.select("thread_uid", "label"), "thread_uid").select(
+    return per_thread.join(s.thread_labels.select("thread_uid", "label"), "thread_uid").select(
         "thread_uid", "label", "messages", "predicted_fraud", "max_fraud_probability")
