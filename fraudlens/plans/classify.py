@@ -176,6 +176,8 @@ def fraud_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ingested.threads = spark.read.parquet(f"{out}/threads")
     ingested.store = spark.read.parquet(f"{out}/messages")
     ingested.verified = spark.read.parquet(f"{out}/verified")
+    # All reports and experiments start from the labeled messages, so these are joined with their threads once.
+    labeled_messages = ingested.labeled = stored(ingested.labeled)
     corpus_stage_counts(ingested).coalesce(1).write.mode("overwrite").parquet(f"{out}/corpus_counts")
     stats.daily_signups(ingested.users).write.mode("overwrite").parquet(f"{out}/daily_signups")
     stats.label_cube(ingested.labeled_usable).write.mode("overwrite").parquet(f"{out}/label_cube")
@@ -190,6 +192,7 @@ def fraud_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = [metrics.metrics_table(e.predictions).select(F.lit(name).alias("experiment"), "*")
               for name, e in runs]
     reduce(DataFrame.unionByName, tables).write.mode("overwrite").parquet(f"{out}/metrics")
+    release(labeled_messages)
     return spark.read.parquet(f"{out}/metrics")
 
 

@@ -13,6 +13,17 @@ class Reached(Exception):
     """Ends a job at the step that a test looks at."""
 
 
+def test_study_joins_messages_with_threads_once(spark, monkeypatch, capsys):
+    def run(corpus, **_):
+        corpus.explain()
+        raise Reached
+
+    monkeypatch.setattr(experiments, "run", run)
+    with pytest.raises(Reached):
+        classify.fraud_study_run(spark, data_dir("sf0.001"))
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_scoring_joins_messages_with_threads_once(spark, monkeypatch, capsys):
     def score(rows, *_):
         rows.explain()
