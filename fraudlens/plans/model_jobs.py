@@ -12,6 +12,8 @@ from fraudlens.plans.context import Study
 from fraudlens.session import cut_lineage, job_dir
 
 QUALITY_BAR = 0.9
+#: Partitions that a model with a weight for each bucket is trained on at most.
+TRAINING_PARTITIONS = 8
 
 
 def language_split(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -33,17 +35,18 @@ def language_split(spark: SparkSession, data_dir: str, model_dir: str | None = N
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic regression on TF-IDF of the labeled corpus (IDF on all rows, the hash split of
     the Naive Bayes experiments), reported in the same metrics table."""
-    docs = experiments.featurize(Study(spark, data_dir).labeled_usable.select("id", "body", "label"))
-    index = features.label_index(docs)
-    docs = docs.withColumn("side", sampling.split_side(F.col("id")))
-    docs = features.fit_idf(docs, "tf", "features").transform(docs)
-    docs = cut_lineage(docs.join(F.broadcast(index.select("label", "label_index")), "label"))
+    docs = experiments.featurize(Study(spark, data_dir).labeled_usable.select("id", "body", "label")).drop("words", "body")
+    docs = cut_lineage(docs.withColumn("side", sampling.split_side(F.col("id"))))
+    index = cut_lineage(features.label_index(docs))
+    docs = features.fit_idf(docs, "tf", "features").transform(docs).drop("tf")
+    docs = docs.join(F.broadcast(index.select("label", "label_index")), "label")
     train = docs.where(F.col("side") == "train")
     classes = cut_lineage(naive_bayes.training_classes(train, index))
     train = train.join(F.broadcast(classes.select("label", "class_pos")), "label")
     lr = LogisticRegression(featuresCol="features", labelCol="class_pos", family="multinomial",
                             maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    model = lr.fit(train)
+    # Every pass sends a gradient of all buckets and classes from each partition, so their number must not grow with the corpus.
+    model = lr.fit(train.coalesce(TRAINING_PARTITIONS))
     order = [r.label for r in classes.orderBy("class_pos").select("label").collect()]
     names = F.array(*[F.lit(x) for x in order])
     pred = (model.transform(docs.where(F.col("side") == "test"))

@@ -3,16 +3,34 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from conftest import data_dir
 from fraudlens.operators import experiments
-from fraudlens.plans import classify
+from fraudlens.plans import classify, model_jobs
 
 
 class Reached(Exception):
     """Ends a job at the step that a test looks at."""
 
 
+def test_regression_trains_on_few_partitions(spark, monkeypatch):
+    def fit(_, train):
+        assert train.rdd.getNumPartitions() <= 8
+        raise Reached
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "20")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        with pytest.raises(Reached):
+            model_jobs.logistic_regression(spark, data_dir("sf0.001"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_study_joins_messages_with_threads_once(spark, monkeypatch, capsys):
     def run(corpus, **_):
         corpus.explain()
