@@ -16,13 +16,19 @@ from fraudlens.session import cut_lineage, job_dir
 SEED_LABELS = ["OK", "SPAM", "FRAUD"]
 
 
+def layout_parts(messages: int) -> int:
+    """In how many partitions the vectors are laid out. In each pass over them, every partition adds up and sends a value for
+    each bucket of each center, which soon takes longer than its messages do. So large tables get few partitions."""
+    return min(1 + math.isqrt(messages) // 10, 56 + messages // (1 << 22))
+
+
 def labeled_vectors(s: Study) -> DataFrame:
     """Labeled documents with TF-IDF ``features`` (IDF fitted on them) and their token count.
 
     The hashed counts are checkpointed once; the IDF is fitted on them and applied lazily, a per-row
     product. MLlib's k-means persists its own input while it iterates. Rows are laid out by id, in a number
     of partitions that only the data decide, so that all jobs fit the same clusters whatever the settings."""
-    parts = 1 + math.isqrt(s.raw("sms_messages").count()) // 10
+    parts = layout_parts(s.raw("sms_messages").count())
     docs = experiments.featurize(s.labeled_usable.select("id", "body", "label"))
     docs = docs.select("id", "label", F.size("words").alias("tokens"), "tf")
     docs = cut_lineage(docs.repartition(parts, "id").sortWithinPartitions("id"))

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from conftest import data_dir
 from fraudlens.operators import experiments
-from fraudlens.plans import classify, model_jobs
+from fraudlens.plans import classify, cluster_jobs, model_jobs
 
 
 class Reached(Exception):
@@ -31,6 +31,11 @@ def test_regression_trains_on_few_partitions(spark, monkeypatch):
             spark.conf.set(k, v)
 
 
+def test_large_tables_get_few_kmeans_partitions():
+    assert [cluster_jobs.layout_parts(n) for n in (0, 26_000, 260_000)] == [1, 17, 51]
+    assert cluster_jobs.layout_parts(160_000_000) < 100
+
+
 def test_study_joins_messages_with_threads_once(spark, monkeypatch, capsys):
     def run(corpus, **_):
         corpus.explain()
