@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from conftest import data_dir
-from fraudlens.operators import experiments
+from fraudlens.operators import experiments, similarity
 from fraudlens.plans import classify, cluster_jobs, model_jobs
 
 
@@ -56,3 +56,15 @@ def test_scoring_joins_messages_with_threads_once(spark, monkeypatch, capsys):
     with pytest.raises(Reached):
         classify.score_new_messages(spark, data_dir("sf0.001"))
     assert "Join" not in capsys.readouterr().out
+
+
+def test_only_cosines_of_arriving_messages_are_shuffled(spark, capsys):
+    # Made-up messages; the last has no text.
+    rows = [(1, "win a prize"), (2, "win a prize"), (3, "WIN a prize"), (4, "see you"), (5, "")]
+    docs = spark.createDataFrame(rows, "id long, body string")
+    match = similarity.probe_matcher(docs, docs.where("id in (1, 2)").select("id"))
+    found = match(spark.createDataFrame([*rows, (6, None)], docs.schema))
+    found.explain()
+    # One join drops the probes and one meets them on their terms; norms and weights need none.
+    assert capsys.readouterr().out.count("Join") == 2
+    assert [(r.id, r.probe_id, round(r.cosine, 9)) for r in found.collect()] == [(3, 1, 1.0)]
