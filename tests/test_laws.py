@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,21 @@ def test_kmeans_jobs_agree_whatever_the_shuffle_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_language_scores_equal_those_of_the_fitted_pipeline(spark):
+    from fraudlens.operators import language
+
+    # Made-up texts: both languages, an empty one, and characters of one to four bytes.
+    texts = ["where are you", "kya haal hai", "", "a", " ok\t ok ", "café 😊 naïve", "کیا haal", "Aap KAHAN hain? 😊😊", "see you at 5 pm"]
+    rows = [(i, t, "en" if i % 3 else "roman_urdu") for i, t in enumerate(texts * 3)]
+    docs = spark.createDataFrame(rows, "id long, text string, lang string")
+    model = language.fit(docs)
+    plain = model.transform(docs.withColumn("grams", language.char_ngrams(docs.text))).select("id", "lang_raw").collect()
+    want = {r.id: r.lang_raw.toArray() for r in plain}
+    bayes = model.stages[-1]
+    padded = [r.p for r in docs.select("id", language.padded_text(docs.text).alias("p")).orderBy("id").collect()]
+    got = language._scores(pa.array(padded), bayes.pi.toArray(), bayes.theta.toArray())
+    assert all(got[i] == pytest.approx(want[i], rel=1e-12) for i in want)
+    labels = model.stages[0].labels
+    assert {r.id: r.lang for r in language.predict(model, docs.drop("lang")).collect()} == {i: labels[int(v.argmax())] for i, v in want.items()}
