@@ -184,6 +184,24 @@ def test_cosine_top_k_equal_brute_force(spark):
     assert not any(k[0] == 999 for k in got)
 
 
+def test_lookalikes_of_a_campaign_are_compared_by_kind(spark, monkeypatch):
+    """Messages that differ in a number only are compared with the nearest probe of their kind, and not with each."""
+    multiplied, counts = similarity._multiplied, []
+
+    def counted(pairs):
+        counts.append(pairs.count())
+        return multiplied(pairs)
+
+    monkeypatch.setattr(similarity, "_multiplied", counted)
+    # Made-up campaign with a phone number for each message, and other texts, so that its words have a weight.
+    text = "your card is blocked today so verify your name and your pin at this office or call"
+    rows = [(i, f"{text} {5550000 + i}") for i in range(200)] + [(i, "lunch at home then") for i in range(200, 400)]
+    docs = spark.createDataFrame(rows, "id long, body string")
+    got = similarity.lookalikes(docs, docs.where("id < 100").select("id"), docs.select("id"), 0.2).collect()
+    assert {r.id for r in got} == set(range(100, 200))
+    assert sum(counts) < 1000
+
+
 def test_near_copies_keep_one_table_on_disk(spark):
     """Intermediate tables are several times as large as the texts, so each goes when the next one is written."""
     def tables():
