spelling_by_skeleton: split and count the words of each message once

Symptom: 811 CPU seconds a GB of messages (2.6 million, 0.10 GB), nearly all in two stages that do the same work.
Evidence: The counts were joined with the best spelling of each skeleton, so all words were counted twice, the second time with two more regular expressions for each word. To drop empty lists before exploding them, Spark also split every text two more times.
Fix: A window over the counted words finds the best spelling, and explode_outer keeps Spark from splitting texts ahead.
Effect: at 1 GB of input CPU 1974 -> 577 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8853 -> 2374 s, shuffle 13.29 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.20 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1951 -> 601 s, shuffle 2.20 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -6,7 +6,7 @@ rewritten where it is. Exploding the tokens and gathering them again would sort
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.text import consonant_skeleton
@@ -40,8 +40,6 @@ def skeleton_canonical(tokens: DataFrame, token: str = "token") -> DataFrame:
     counts = (tokens.where(F.col(token).rlike(r"^[a-z]+\z"))
               .groupBy(F.col(token).alias("token")).agg(F.count(F.lit(1)).alias("n"))
               .withColumn("skeleton", consonant_skeleton(F.col("token"))))
-    best = (counts.where(F.col("skeleton") != "").groupBy("skeleton")
-            .agg(F.min(F.struct(F.negative("n").alias("neg_n"), F.col("token").alias("t")))["t"].alias("best")))
-    return (counts.join(best, "skeleton", "left")
-            .select("token", "skeleton", "n",
-                    F.when(F.col("skeleton") == "", F.col("token")).otherwise(F.col("best")).alias("canonical")))
+    # A window reads the counts once; joining them with the best of each skeleton would count all tokens twice.
+    best = F.first("token").over(Window.partitionBy("skeleton").orderBy(F.desc("n"), "token"))
+    return counts.select("token", "skeleton", "n", F.when(F.col("skeleton") == "", F.col("token")).otherwise(best).alias("canonical"))

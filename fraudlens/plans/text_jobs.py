@@ -43,7 +43,8 @@ def standardize_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spelling_by_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
-    tokens = _store_words(Study(spark, data_dir)).select(F.explode("words").alias("token"))
+    # With a plain explode, Spark would split each text three times, to drop empty lists first. Their null tokens do not count.
+    tokens = _store_words(Study(spark, data_dir)).select(F.explode_outer("words").alias("token"))
     return lexicon.skeleton_canonical(tokens)
 
 
