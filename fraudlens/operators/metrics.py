@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.session import cut_lineage
+
 METRIC_COLUMNS = ["scope", "label", "support", "precision", "recall", "f1", "f05", "fpr"]
 
 
@@ -67,7 +69,8 @@ def weighted_metrics(classes: DataFrame) -> DataFrame:
 
 def metrics_table(pred: DataFrame) -> DataFrame:
     """The evaluation table: an 'overall' row, one 'class' row per true label, and a 'weighted' row."""
-    conf = confusion_counts(pred)
+    # Written out, as all three kinds of rows come from it and each would score the test rows again.
+    conf = cut_lineage(confusion_counts(pred))
     classes = class_metrics(conf)
     overall = overall_metrics(conf).select(
         F.lit("overall").alias("scope"), F.lit(None).cast("string").alias("label"),

@@ -178,16 +178,18 @@ def fraud_study_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ingested.verified = spark.read.parquet(f"{out}/verified")
     # All reports and experiments start from the labeled messages, so these are joined with their threads once.
     labeled_messages = ingested.labeled = stored(ingested.labeled)
-    corpus_stage_counts(ingested).coalesce(1).write.mode("overwrite").parquet(f"{out}/corpus_counts")
+    ingested.thread_labels = ingested.threads.select("thread_uid", "user_id", "label")
+    corpus_stage_counts(ingested, labeled_messages).coalesce(1).write.mode("overwrite").parquet(f"{out}/corpus_counts")
     stats.daily_signups(ingested.users).write.mode("overwrite").parquet(f"{out}/daily_signups")
     stats.label_cube(ingested.labeled_usable).write.mode("overwrite").parquet(f"{out}/label_cube")
     tie = [F.when(F.col("origin") == "thread", 0).otherwise(1)]
     curated = ingested.curated_usable.select("origin", "id", "body", "label")
     labeled = ingested.labeled_usable.select("id", "body", "label")
+    curated_features = experiments.fit_features(curated)
     runs = [
-        ("experiment_curated", experiments.run(curated)),
+        ("experiment_curated", experiments.run(curated, fitted=curated_features)),
         ("experiment_labeled_balanced", experiments.run(labeled, balance=True)),
-        ("experiment_curated_balanced", experiments.run(curated, balance=True, balance_tie_break=tie)),
+        ("experiment_curated_balanced", experiments.run(curated, balance=True, balance_tie_break=tie, fitted=curated_features)),
     ]
     tables = [metrics.metrics_table(e.predictions).select(F.lit(name).alias("experiment"), "*")
               for name, e in runs]

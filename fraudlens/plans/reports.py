@@ -24,43 +24,37 @@ def curated_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).curated
 
 
-def corpus_stage_counts(s: Study) -> DataFrame:
+def corpus_stage_counts(s: Study, labeled: DataFrame | None = None) -> DataFrame:
     """Row counts of the eight corpus stages, reading each source once.
 
     The labeled and curated counts come from one aggregation over the message store joined to the
-    current labels: the thread part of the curated corpus is its 'OK' and 'SPAM' rows, and the sheet adds
-    its rows (the only source of exact 'FRAUD' labels in the curated corpus).
+    current labels, or over ``labeled``, the labeled messages, where a job has them written out already.
+    The thread part of the curated corpus is its 'OK' and 'SPAM' rows, and the sheet adds its rows (the
+    only source of exact 'FRAUD' labels in the curated corpus).
     """
-    labels = s.thread_labels.select(F.col("thread_uid").alias("thread_uid_id"), "label")
-    joined = s.store.select("thread_uid_id", "body").join(labels, "thread_uid_id", "left")
     has_label = F.col("label").isNotNull()
-    has_body = F.col("body").isNotNull()
     curated_part = F.col("label").isin("OK", "SPAM")
-    store = joined.agg(F.count(F.lit(1)).alias("messages"),
-                       F.count_if(has_label).alias("labeled"),
-                       F.count_if(has_label & has_body).alias("labeled_with_body"),
-                       F.count_if(curated_part).alias("t_cur"),
-                       F.count_if(curated_part & has_body).alias("t_cur_body"))
-    sheet = s.verified.agg(F.count(F.lit(1)).alias("v"), F.count_if(F.col("label") == "FRAUD").alias("v_fraud"),
+    has_body = F.col("body").isNotNull()
+    count = F.count(F.lit(1))
+    by_label = [F.count_if(has_label).alias("labeled"),
+                F.count_if(has_label & has_body).alias("labeled_with_body"),
+                F.count_if(curated_part).alias("t_cur"),
+                F.count_if(curated_part & has_body).alias("t_cur_body")]
+    if labeled is None:
+        labels = s.thread_labels.select(F.col("thread_uid").alias("thread_uid_id"), "label")
+        joined = s.store.select("thread_uid_id", "body").join(labels, "thread_uid_id", "left")
+        store = joined.agg(count.alias("messages"), *by_label)
+    else:
+        store = s.store.agg(count.alias("messages")).crossJoin(labeled.agg(*by_label))
+    sheet = s.verified.agg(count.alias("v"), F.count_if(F.col("label") == "FRAUD").alias("v_fraud"),
                            F.count_if(has_body).alias("v_body"))
-    users = s.users.agg(F.count(F.lit(1)).alias("n"))
-    threads = s.thread_labels.agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        users.select(F.lit("users").alias("stage"), "n"),
-        threads.select(F.lit("threads").alias("stage"), "n"),
-        store.selectExpr("stack(3, 'messages', messages, 'labeled', labeled, "
-                         "'labeled_with_body', labeled_with_body) AS (stage, n)"),
-        # The curated counts add the sheet's one-row totals to the thread part; both sides are one row.
-        store.select("t_cur", "t_cur_body").unionByName(
-            sheet.select(F.col("v").alias("t_cur"), F.col("v_body").alias("t_cur_body")))
-        .agg(F.sum("t_cur").alias("curated"), F.sum("t_cur_body").alias("curated_with_body"))
-        .selectExpr("stack(2, 'curated', curated, 'curated_with_body', curated_with_body) AS (stage, n)"),
-        sheet.select(F.lit("curated_fraud").alias("stage"), F.col("v_fraud").alias("n")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.select("stage", F.col("n").cast("bigint").alias("n")))
-    return out.select("stage", F.col("n").cast("bigint").alias("n"))
+    users = s.users.agg(count.alias("users"))
+    threads = s.thread_labels.agg(count.alias("threads"))
+    # Each table is one row of totals. Side by side they are read once; stacked, once for each stage.
+    return store.crossJoin(sheet).crossJoin(users).crossJoin(threads).selectExpr(
+        "stack(8, 'users', users, 'threads', threads, 'messages', messages, 'labeled', labeled, "
+        "'labeled_with_body', labeled_with_body, 'curated', t_cur + v, 'curated_with_body', t_cur_body + v_body, "
+        "'curated_fraud', v_fraud) AS (stage, n)")
 
 
 def corpus_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.ml.classification import LogisticRegression
 
 from conftest import data_dir
 from fraudlens.operators import experiments, similarity
-from fraudlens.plans import classify, cluster_jobs, model_jobs
+from fraudlens.plans import classify, cluster_jobs, model_jobs, reports
+from fraudlens.plans.context import Study
 
 
 class Reached(Exception):
@@ -68,3 +69,20 @@ def test_only_cosines_of_arriving_messages_are_shuffled(spark, capsys):
     # One join drops the probes and one meets them on their terms; norms and weights need none.
     assert capsys.readouterr().out.count("Join") == 2
     assert [(r.id, r.probe_id, round(r.cosine, 9)) for r in found.collect()] == [(3, 1, 1.0)]
+
+
+def test_study_builds_the_features_of_each_corpus_once(spark, monkeypatch):
+    built, featurize = [], experiments.featurize
+    monkeypatch.setattr(experiments, "featurize", lambda corpus, *a: built.append(corpus.columns) or featurize(corpus, *a))
+    names = {r.experiment for r in classify.fraud_study_run(spark, data_dir("sf0.001")).collect()}
+    assert len(built) == 2
+    assert names == {"experiment_curated", "experiment_labeled_balanced", "experiment_curated_balanced"}
+
+
+def test_corpus_counts_read_each_source_once(spark, capsys):
+    study = Study(spark, data_dir("sf0.001"))
+    counts = reports.corpus_stage_counts(study)
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(f"/{name}.parquet]") for name in ("sms_messages", "verified_frauds", "user_lines")] == [1, 1, 1]
+    assert sorted(counts.collect()) == sorted(reports.corpus_stage_counts(study, study.labeled).collect())
